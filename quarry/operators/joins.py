@@ -1,0 +1,28 @@
+"""Join helpers that broadcast only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest side, in rows, that is ever shipped whole to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
+    side turns out to be large.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast when it is proven small.
+
+    Beyond the bound the side is returned untouched, so Spark plans a shuffle
+    join; adaptive execution then splits skewed partitions (a hot key) into
+    several tasks.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
