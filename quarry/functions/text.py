@@ -73,8 +73,9 @@ def word_count(plain: Column) -> Column:
 
 
 def word_set(text: Column) -> Column:
-    """Distinct lower-cased runs of letters and digits."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0))
+    """Distinct maximal runs of letters and digits, each lower-cased."""
+    runs = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+    return F.array_distinct(F.transform(runs, F.lower))
 
 
 def link_hosts(html: Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.plans import posts as P
 from quarry.plans import quality as Q
 from quarry.plans import tags as TG
 from quarry.plans.common import load_reduced
@@ -191,3 +192,65 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     t, _, bridge = _bridge(spark, data_dir)
     return Q.foreign_key_orphans(t.posts, t.tags, bridge)
+
+
+# --------------------------------------------------------------------------- posts, threads, users, content
+
+def answer_count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.answer_count_reconcile(_inputs(spark, data_dir)[1])
+
+
+def question_thread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.question_thread_summary(_inputs(spark, data_dir)[1])
+
+
+def self_answered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.self_answered_questions(_inputs(spark, data_dir)[1])
+
+
+def closed_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.closed_rate_by_month(_inputs(spark, data_dir)[1])
+
+
+def license_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.license_mix_by_year(_inputs(spark, data_dir)[1])
+
+
+def edit_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.edit_lag_stats(_inputs(spark, data_dir)[1])
+
+
+def post_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.post_type_mix(_inputs(spark, data_dir)[1])
+
+
+def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.user_activity_summary(_inputs(spark, data_dir)[1])
+
+
+def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.monthly_active_users(_inputs(spark, data_dir)[1])
+
+
+def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.user_cohort_retention(_inputs(spark, data_dir)[1])
+
+
+def user_post_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.user_post_sequence(_inputs(spark, data_dir)[1])
+
+
+def body_length_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.body_length_by_type(_inputs(spark, data_dir)[1])
+
+
+def body_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.body_plain_text(_inputs(spark, data_dir)[1])
+
+
+def link_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.link_host_counts(_inputs(spark, data_dir)[1])
+
+
+def title_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.title_term_frequency(_inputs(spark, data_dir)[1])
