@@ -8,13 +8,31 @@ collects table data to the driver.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.plans import arrivals as AR
+from quarry.plans import load as L
 from quarry.plans import posts as P
 from quarry.plans import quality as Q
 from quarry.plans import tags as TG
 from quarry.plans.common import load_reduced
+from quarry.session import workspace_dir
 from quarry.sources.tables import Tables
+from quarry.sources.warehouse import Warehouse
+
+
+def dataset_root(spark: SparkSession, data_dir: str) -> str:
+    """The workspace folder of one input folder, so runs over different inputs never mix state."""
+    name = os.path.basename(os.path.normpath(data_dir)) or "data"
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    return f"{workspace_dir(spark).rstrip('/')}/{name}-{digest}"
+
+
+def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
+    return Warehouse(spark, dataset_root(spark, data_dir))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame]:
@@ -254,3 +272,111 @@ def link_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.title_term_frequency(_inputs(spark, data_dir)[1])
+
+
+# --------------------------------------------------------------------------- arrival files
+
+def xml_scan_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AR.xml_scan_permissive(Tables(spark, data_dir).post_xml)
+
+
+def xml_scan_dropmalformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AR.xml_scan_dropmalformed(Tables(spark, data_dir).post_xml)
+
+
+def xml_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AR.xml_schema_inference(Tables(spark, data_dir).post_xml)
+
+
+def xml_unknown_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AR.xml_unknown_attributes(Tables(spark, data_dir).post_xml)
+
+
+def dump_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AR.dump_file_intake(Tables(spark, data_dir).post_xml, warehouse_for(spark, data_dir))
+
+
+def arrival_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AR.arrival_dedup(Tables(spark, data_dir).post_xml)
+
+
+def daily_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return AR.daily_posts_upsert(t.posts, t.post_xml, warehouse_for(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return AR.late_arrivals(t.posts, t.post_xml)
+
+
+def daily_arrival_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return AR.daily_arrival_stats(t.posts, t.post_xml)
+
+
+def incremental_bridge_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return AR.incremental_bridge_update(t.posts, t.tags, t.post_xml, warehouse_for(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- load and warehouse
+
+def staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return L.staged_tables(t.posts, t.tags, warehouse_for(spark, data_dir).root)
+
+
+def staged_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = warehouse_for(spark, data_dir).root
+    staged_tables(spark, data_dir).collect()
+    return L.staged_schema_report(spark, root)
+
+
+def sql_over_staged_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = warehouse_for(spark, data_dir).root
+    staged_tables(spark, data_dir).collect()
+    return L.sql_over_staged_views(spark, root)
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, _, bridge = _bridge(spark, data_dir)
+    results = Q.all_results(t.posts, t.tags, bridge)
+    return L.quality_gate(results, warehouse_for(spark, data_dir))
+
+
+def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, _, bridge = _bridge(spark, data_dir)
+    return L.warehouse_publish(t.posts, t.tags, bridge, warehouse_for(spark, data_dir))
+
+
+def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the load and return its 44 recorded results (published only when all pass)."""
+    t = Tables(spark, data_dir)
+    return L.full_load(t.posts, t.tags, warehouse_for(spark, data_dir))
+
+
+def open_questions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.open_questions_table(_inputs(spark, data_dir)[1], warehouse_for(spark, data_dir))
+
+
+#: The analyst query run by :func:`warehouse_adhoc_query` by default: posts per tag name.
+ADHOC_TAG_POSTS_SQL = """
+SELECT pt.TagName, COUNT(*) AS PostCount
+FROM posts p JOIN posts_tags pt ON pt.PostId = p.Id
+GROUP BY pt.TagName
+"""
+
+
+def warehouse_adhoc_query(spark: SparkSession, data_dir: str, statement: str = ADHOC_TAG_POSTS_SQL) -> DataFrame:
+    """Run analyst SQL over the published tables, publishing them first if the warehouse is empty."""
+    wh = warehouse_for(spark, data_dir)
+    if not all(wh.exists(n) for n in ("posts", "posts_tags")):
+        full_load(spark, data_dir).collect()
+        if not all(wh.exists(n) for n in ("posts", "posts_tags")):
+            t = Tables(spark, data_dir)
+            reduced = load_reduced(t.posts)
+            wh.replace("posts", reduced)
+            wh.replace("tags", t.tags)
+            wh.replace("posts_tags", TG.bridge_of(reduced, t.tags))
+    return L.warehouse_adhoc_query(wh, statement)

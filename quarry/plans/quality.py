@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry.operators.joins import broadcast_if_small
+from quarry.plans.common import REDUCED_POSTS_SQL
 from quarry.operators.quality import (Check, failed, has_completeness, has_size, is_complete, is_contained_in,
                                       is_non_negative, is_unique, run_check, unique_counts)
 
@@ -282,6 +283,15 @@ def duplicate_post_versions(posts: DataFrame) -> DataFrame:
 NOT_NULL_VIOLATIONS_SQL_TEMPLATE = "SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_rows, count(*) AS total_rows FROM {src}"
 
 
+NOT_NULL_VIOLATIONS_SQL = (
+    "WITH " + REDUCED_POSTS_SQL.strip() + ",\n"
+    + "bridge AS (SELECT rp.Id AS PostId, t.Id AS TagId, t.TagName FROM rp JOIN tags t "
+      "ON t.TagName IS NOT NULL AND contains(rp.Tags, '<' || t.TagName || '>'))\n"
+    + " UNION ALL ".join(
+        NOT_NULL_VIOLATIONS_SQL_TEMPLATE.format(t=t, c=c, src="bridge" if t == "posts_tags" else t)
+        for t, cols in schemas.REQUIRED_COLUMNS.items() for c in cols))
+
+
 def not_null_violations(posts: DataFrame, tags: DataFrame, bridge: DataFrame) -> DataFrame:
     """NULL counts of the eleven required columns, one fused scan per table."""
     parts = []
@@ -318,6 +328,36 @@ def key_violations(posts: DataFrame, tags: DataFrame, bridge: DataFrame) -> Data
     return out
 
 
+KEY_VIOLATIONS_SQL = "WITH " + REDUCED_POSTS_SQL.strip() + """,
+bridge AS (SELECT rp.Id AS PostId, t.Id AS TagId, t.TagName FROM rp JOIN tags t
+           ON t.TagName IS NOT NULL AND contains(rp.Tags, '<' || t.TagName || '>'))
+SELECT 'posts' AS table_name, 'Id' AS key_name, CAST(Id AS VARCHAR) AS key_value, count(*) AS occurrences,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM posts x WHERE x.Id = p.Id)) AS distinct_rows
+FROM posts p WHERE Id IS NOT NULL GROUP BY Id HAVING count(*) >= 2
+UNION ALL
+SELECT 'tags', 'Id', CAST(Id AS VARCHAR), count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM tags x WHERE x.Id = t.Id))
+FROM tags t WHERE Id IS NOT NULL GROUP BY Id HAVING count(*) >= 2
+UNION ALL
+SELECT 'tags', 'TagName', TagName, count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM tags x WHERE x.TagName = t.TagName))
+FROM tags t WHERE TagName IS NOT NULL GROUP BY TagName HAVING count(*) >= 2
+UNION ALL
+SELECT 'posts_tags', 'PostId,TagId', CAST(PostId AS VARCHAR) || ',' || CAST(TagId AS VARCHAR), count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM bridge x WHERE x.PostId = b.PostId AND x.TagId = b.TagId))
+FROM bridge b WHERE PostId IS NOT NULL AND TagId IS NOT NULL GROUP BY PostId, TagId HAVING count(*) >= 2"""
+
+
+FOREIGN_KEY_ORPHANS_SQL = "WITH " + REDUCED_POSTS_SQL.strip() + """,
+bridge AS (SELECT rp.Id AS PostId, t.Id AS TagId, t.TagName FROM rp JOIN tags t
+           ON t.TagName IS NOT NULL AND contains(rp.Tags, '<' || t.TagName || '>'))
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{child}.{col}' AS relation, \"{col}\" AS missing_id, count(*) AS child_rows "
+    f"FROM {'bridge' if child == 'posts_tags' else child} WHERE \"{col}\" IS NOT NULL "
+    f"AND \"{col}\" NOT IN (SELECT \"{pcol}\" FROM {parent} WHERE \"{pcol}\" IS NOT NULL) GROUP BY 2"
+    for child, col, parent, pcol in schemas.FOREIGN_KEYS)
+
+
 def foreign_key_orphans(posts: DataFrame, tags: DataFrame, bridge: DataFrame) -> DataFrame:
     """Non-NULL references to absent posts or tags ids, per declared reference; never enforced."""
     tables = {"posts": posts, "tags": tags, "posts_tags": bridge}

@@ -16,7 +16,7 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-WORKSPACE_CONF = "quarry.workspace.dir"
+WORKSPACE_CONF = "spark.quarry.workspace.dir"
 
 
 def build_session(app_name: str = "quarry", master: str | None = None,
@@ -37,7 +37,7 @@ def _join(root: str, *parts: str) -> str:
 def workspace_dir(spark: SparkSession) -> str:
     """Root folder for staged tables, the warehouse and job state.
 
-    Taken from ``quarry.workspace.dir`` when set; otherwise a folder inside the
+    Taken from ``spark.quarry.workspace.dir`` when set; otherwise a folder inside the
     session's SQL warehouse directory, which a cluster places on shared storage.
     """
     root = spark.conf.get(WORKSPACE_CONF, None)
