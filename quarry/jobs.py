@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import arrivals as AR
 from quarry.plans import load as L
+from quarry.plans import network as N
 from quarry.plans import posts as P
 from quarry.plans import quality as Q
 from quarry.plans import tags as TG
@@ -380,3 +381,38 @@ def warehouse_adhoc_query(spark: SparkSession, data_dir: str, statement: str = A
             wh.replace("tags", t.tags)
             wh.replace("posts_tags", TG.bridge_of(reduced, t.tags))
     return L.warehouse_adhoc_query(wh, statement)
+
+
+# --------------------------------------------------------------------------- graphs, sketches, samples
+
+def tag_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, reduced = _inputs(spark, data_dir)
+    return N.tag_graph_components(reduced, t.tags)
+
+
+def tag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, reduced = _inputs(spark, data_dir)
+    return N.tag_pagerank(reduced, t.tags)
+
+
+def user_answer_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.user_answer_pagerank(_inputs(spark, data_dir)[1])
+
+
+def approx_distinct_users_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, reduced = _inputs(spark, data_dir)
+    return N.approx_distinct_users_by_tag(reduced, t.tags)
+
+
+def approx_score_quantiles_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, reduced = _inputs(spark, data_dir)
+    return N.approx_score_quantiles_by_tag(reduced, t.tags)
+
+
+def heavy_hitter_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, reduced = _inputs(spark, data_dir)
+    return N.heavy_hitter_tags(reduced, t.tags)
+
+
+def posts_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.posts_stratified_sample(_inputs(spark, data_dir)[1])

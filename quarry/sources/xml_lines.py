@@ -73,15 +73,17 @@ def _string_schema(names: list[str]) -> T.StructType:
                         + [T.StructField("_corrupt", T.StringType())])
 
 
-def parse_row_lines(lines: DataFrame, columns: list[tuple[str, T.DataType]] = schemas.POSTS_COLUMNS) -> DataFrame:
+def parse_row_lines(lines: DataFrame, columns: list[tuple[str, T.DataType]] = schemas.POSTS_COLUMNS,
+                    dedupe: bool = True) -> DataFrame:
     """Typed rows of every row line, malformed ones kept as corrupt records.
 
     ``lines`` has ``file, line_no, text``. The result has ``file, line_no``, the
     declared columns and ``corrupt_record``: NULL for a good line; for a bad one
-    the line as stored, with every declared column NULL.
+    the line as stored, with every declared column NULL. ``dedupe=False`` leaves
+    repeated lines for the caller to remove (a stream dedupes within its watermark).
     """
     names = [n for n, _ in columns]
-    rows = unique_lines(lines).where(is_row_line(F.col("text")))
+    rows = (unique_lines(lines) if dedupe else lines).where(is_row_line(F.col("text")))
     parsed = rows.select("file", "line_no", "text",
                          F.from_xml(F.col("text"), _string_schema(names), _XML_OPTIONS).alias("x"))
     checks = [F.col("x._corrupt").isNull(), _single_element(F.col("text")), F.col("x.Id").isNotNull()]
