@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import arrivals as AR
 from quarry.plans import load as L
+from quarry.plans import models as M
 from quarry.plans import network as N
 from quarry.plans import posts as P
 from quarry.plans import quality as Q
@@ -416,3 +417,26 @@ def heavy_hitter_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posts_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.posts_stratified_sample(_inputs(spark, data_dir)[1])
+
+
+# --------------------------------------------------------------------------- models and similarity
+
+def accepted_answer_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.accepted_answer_predictor(_inputs(spark, data_dir)[1])
+
+
+def question_closure_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.question_closure_predictor(_inputs(spark, data_dir)[1])
+
+
+def tag_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, reduced = _inputs(spark, data_dir)
+    return M.tag_recommender(reduced, t.tags)
+
+
+def question_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.question_topic_clusters(_inputs(spark, data_dir)[1])
+
+
+def near_duplicate_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.near_duplicate_questions(_inputs(spark, data_dir)[1])
