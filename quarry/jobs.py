@@ -440,3 +440,10 @@ def question_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.near_duplicate_questions(_inputs(spark, data_dir)[1])
+
+
+def suggest_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constraints suggested by profiling every column of posts and tags."""
+    from quarry.operators.profiling import suggest
+    t = Tables(spark, data_dir)
+    return suggest(t.posts, "posts").unionByName(suggest(t.tags, "tags"))

@@ -43,7 +43,10 @@ class Constraint:
     kind: ``size`` (row count at least ``minimum``), ``complete`` (no NULL),
     ``completeness`` (non-NULL share at least ``minimum``), ``unique`` (every
     non-NULL value on exactly one row), ``non_negative`` (every non-NULL value
-    >= 0) or ``contained_in`` (every non-NULL value, as text, in ``values``).
+    >= 0), ``contained_in`` (every non-NULL value, as text, in ``values``; with
+    ``minimum``, at least that share of rows NULL or in ``values``) or
+    ``has_type`` (every non-NULL text value parses as ``values[0]``:
+    ``integral``, ``fractional`` or ``boolean``).
     """
 
     kind: str
@@ -55,7 +58,7 @@ class Constraint:
     @property
     def label(self) -> str:
         names = {"size": "Size", "complete": "Complete", "completeness": "Completeness", "unique": "Unique",
-                 "non_negative": "NonNegative", "contained_in": "ContainedIn"}
+                 "non_negative": "NonNegative", "contained_in": "ContainedIn", "has_type": "HasType"}
         base = names[self.kind]
         return base if self.column is None else f"{base}({self.column})"
 
@@ -81,8 +84,22 @@ def is_non_negative(column: str) -> Constraint:
     return Constraint("non_negative", column)
 
 
-def is_contained_in(column: str, values: list[str] | tuple[str, ...]) -> Constraint:
-    return Constraint("contained_in", column, values=tuple(values))
+def is_contained_in(column: str, values: list[str] | tuple[str, ...], minimum: float | None = None) -> Constraint:
+    return Constraint("contained_in", column, minimum=minimum, values=tuple(values))
+
+
+#: Text forms accepted by ``has_type``.
+TYPE_PATTERNS = {
+    "integral": r"^[+-]?[0-9]+$",
+    "fractional": r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+)([eE][+-]?[0-9]+)?$",
+    "boolean": r"^(?i)(true|false)$",
+}
+
+
+def has_type(column: str, kind: str) -> Constraint:
+    if kind not in TYPE_PATTERNS:
+        raise ValueError(kind)
+    return Constraint("has_type", column, values=(kind,))
 
 
 @dataclass(frozen=True)
@@ -125,6 +142,13 @@ def _scan_row(i: int, c: Constraint, n: Column, col: Column | None) -> Column:
         return _row(i, c, (n > 0) & (bad == 0), F.when(n == 0, empty).otherwise(_fail_message(bad, n, c.hint)))
     if c.kind == "contained_in":
         bad = F.count_if(col.isNotNull() & ~col.cast("string").isin(*c.values))
+        if c.minimum is None:
+            passed = (n > 0) & (bad == 0)
+        else:
+            passed = F.try_divide((n - bad).cast("double"), n.cast("double")) >= F.lit(float(c.minimum))
+        return _row(i, c, passed, F.when(n == 0, empty).otherwise(_fail_message(bad, n, c.hint)))
+    if c.kind == "has_type":
+        bad = F.count_if(col.isNotNull() & ~col.cast("string").rlike(TYPE_PATTERNS[c.values[0]]))
         return _row(i, c, (n > 0) & (bad == 0), F.when(n == 0, empty).otherwise(_fail_message(bad, n, c.hint)))
     raise ValueError(c.kind)
 
