@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Default ordering of post versions: the latest activity wins, then the higher score.
@@ -30,5 +30,14 @@ def latest_versions(df: DataFrame, key: str = "Id",
 
 
 def reduce_posts(posts: DataFrame) -> DataFrame:
-    """Posts reduced to one row per Id: latest LastActivityDate, then highest Score."""
-    return latest_versions(posts, "Id", POST_VERSION_ORDER)
+    """Posts reduced to one row per Id: latest LastActivityDate, then highest Score.
+
+    Written as ``row_number() = 1`` over each Id so that Catalyst prunes every
+    column a job does not use below the window (a job that needs ``Id, Tags``
+    never reads or shuffles ``Body``), and Spark's window group limit keeps one
+    row per Id in each task before the shuffle, so repeated copies of a post are
+    combined map-side. Rows still tied on both keys are identical copies in the
+    dump; any of them may be kept.
+    """
+    w = Window.partitionBy("Id").orderBy(F.col("LastActivityDate").desc_nulls_last(), F.col("Score").desc_nulls_last())
+    return posts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

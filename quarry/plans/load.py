@@ -111,7 +111,8 @@ def sql_over_staged_views(spark: SparkSession, root: str) -> DataFrame:
     register_staged_views(spark, root)
     counts = spark.sql(TAG_POST_COUNT_SQL)
     order = Window.orderBy(F.col("PostCount").desc(), F.col("TagName"))
-    return counts.select("TagName", "PostCount", F.row_number().over(order).cast("int").alias("position"))
+    ranked = counts.select("TagName", "PostCount", F.row_number().over(order).cast("int").alias("position"))
+    return ranked.orderBy("position")
 
 
 # --------------------------------------------------------------------------- gate and publish

@@ -53,7 +53,8 @@ def tag_popularity(bridge: DataFrame) -> DataFrame:
     """
     counts = bridge.groupBy("TagName").agg(F.count(F.lit(1)).alias("PostCount"))
     order = Window.orderBy(F.col("PostCount").desc(), F.col("TagName"))
-    return counts.select("TagName", "PostCount", F.row_number().over(order).cast("int").alias("position"))
+    ranked = counts.select("TagName", "PostCount", F.row_number().over(order).cast("int").alias("position"))
+    return ranked.orderBy("position")
 
 
 POSTS_WITH_TAGS_SQL = _with_bridge("""

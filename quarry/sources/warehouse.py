@@ -118,6 +118,10 @@ class Warehouse:
         """(Re)create ``name`` empty with ``schema``."""
         return self.replace(name, self.spark.createDataFrame([], schema), schema)
 
+    def create_from_query(self, name: str, statement: str) -> DataFrame:
+        """``CREATE OR REPLACE TABLE name AS <statement>``: replace ``name`` with the query's rows."""
+        return self.replace(name, self.sql(statement))
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows, matched by column name, keeping existing ones (the table must exist)."""
         current = self.table(name)
