@@ -371,17 +371,21 @@ GROUP BY pt.TagName
 
 
 def warehouse_adhoc_query(spark: SparkSession, data_dir: str, statement: str = ADHOC_TAG_POSTS_SQL) -> DataFrame:
-    """Run analyst SQL over the published tables, publishing them first if the warehouse is empty."""
+    """Run analyst SQL over the published warehouse tables.
+
+    Published tables are used when the load has published them. Otherwise the
+    statement runs over session views of the input posts and tags and their
+    bridge, and nothing is published: only a load that passes its checks writes
+    the warehouse.
+    """
     wh = warehouse_for(spark, data_dir)
-    if not all(wh.exists(n) for n in ("posts", "posts_tags")):
-        full_load(spark, data_dir).collect()
-        if not all(wh.exists(n) for n in ("posts", "posts_tags")):
-            t = Tables(spark, data_dir)
-            reduced = load_reduced(t.posts)
-            wh.replace("posts", reduced)
-            wh.replace("tags", t.tags)
-            wh.replace("posts_tags", TG.bridge_of(reduced, t.tags))
-    return L.warehouse_adhoc_query(wh, statement)
+    if all(wh.exists(n) for n in ("posts", "tags", "posts_tags")):
+        return L.warehouse_adhoc_query(wh, statement)
+    t, reduced, bridge = _bridge(spark, data_dir)
+    t.posts.createOrReplaceTempView("posts")
+    t.tags.createOrReplaceTempView("tags")
+    bridge.createOrReplaceTempView("posts_tags")
+    return spark.sql(statement)
 
 
 # --------------------------------------------------------------------------- graphs, sketches, samples

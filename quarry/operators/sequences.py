@@ -45,3 +45,19 @@ def running_in_group(df: DataFrame, group: str, chunk: Column, order: list[str],
         (F.col("_rs") + F.col("_sum_before")).alias("running"),
         F.coalesce(F.col("_prev"), F.col("_prev_chunk_last")).alias("prev"))
     return out
+
+
+def prior_max_in_group(df: DataFrame, group: str, chunk: Column, order: list[str], value: str) -> DataFrame:
+    """Add ``prior``: the greatest ``value`` among the group's earlier rows in ``order`` (NULL if none).
+
+    Chunked like :func:`running_in_group`: a window inside each chunk, chunk maxima
+    carried forward by a window over the group's chunks, combined with ``greatest``.
+    """
+    with_chunk = df.withColumn("_chunk", chunk)
+    w = Window.partitionBy(group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = with_chunk.withColumn("_local", F.max(value).over(w))
+    maxima = with_chunk.groupBy(group, "_chunk").agg(F.max(value).alias("_cmax"))
+    wc = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = maxima.select(group, "_chunk", F.max("_cmax").over(wc).alias("_carried"))
+    joined = local.join(carried, [group, "_chunk"])
+    return joined.select(*df.columns, F.greatest("_local", "_carried").alias("prior"))

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import broadcast_if_small
+
 SUMMARY_SCHEMA = "item string, count bigint, rows bigint"
 
 
@@ -79,7 +81,7 @@ def stratified_sample(df: DataFrame, strata: list[str], key: str, fraction: floa
     drawn = df.withColumn("_u", u).withColumn("_hit", F.col("_u") < fraction)
     per = drawn.groupBy(*strata).agg(F.count(F.lit(1)).alias("stratum_size"),
                                      F.count_if("_hit").alias("_hits"), F.min("_u").alias("_min_u"))
-    joined = drawn.join(per, strata)
+    joined = drawn.join(broadcast_if_small(per), strata)
     kept = joined.where(F.col("_hit") | ((F.col("_hits") == 0) & (F.col("_u") == F.col("_min_u"))))
     n_kept = F.greatest(F.col("_hits"), F.lit(1))
     return kept.withColumn("weight", F.col("stratum_size") / n_kept).drop("_u", "_hit", "_hits", "_min_u")

@@ -8,17 +8,21 @@ are copies and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry.operators.bridge import tag_bridge
+from quarry.operators.sequences import prior_max_in_group
 from quarry.operators.versions import latest_versions, reduce_posts
 from quarry.sources import xml_lines as X
 from quarry.sources.warehouse import Warehouse, read_staged, stage
 
 ARRIVAL_COLUMNS = ["file", "line_no", *schemas.POSTS_NAMES]
 
+#: Lines per chunk when ordering a post's arrival rows.
+LINE_BLOCK = 65536
+
 #: The date in an arrival file name such as ``posts-2025-01-03-s001.xml``.
 FILE_DAY_PATTERN = r"posts-([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
@@ -114,10 +118,12 @@ def late_arrivals(posts: DataFrame, post_xml: DataFrame) -> DataFrame:
     """Arrival rows not newer than a version already known when they are applied in file order."""
     snap = reduce_posts(posts).select("Id", F.col("LastActivityDate").alias("_snap"))
     rows = X.well_formed_rows(post_xml).select("file", "line_no", "Id", "LastActivityDate")
-    earlier = Window.partitionBy("Id").orderBy("file", "line_no").rowsBetween(Window.unboundedPreceding, -1)
-    with_prior = rows.withColumn("_prior", F.max("LastActivityDate").over(earlier))
+    # Chunks of (file, block of lines) follow file order, so a post edited very often is
+    # spread over many tasks instead of one.
+    chunk = F.struct(F.col("file"), F.floor(F.col("line_no") / LINE_BLOCK))
+    with_prior = prior_max_in_group(rows, "Id", chunk, ["file", "line_no"], "LastActivityDate")
     joined = with_prior.join(snap, "Id", "left")
-    known = F.greatest(F.col("_snap"), F.col("_prior"))
+    known = F.greatest(F.col("_snap"), F.col("prior"))
     out = joined.select("file", "line_no", "Id", F.col("LastActivityDate").alias("arrival_activity"),
                         known.alias("known_activity"))
     out = out.where(F.col("known_activity") >= F.col("arrival_activity"))

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import connected_components, pagerank
-from quarry.operators.sequences import running_in_group
+from quarry.operators.sequences import prior_max_in_group, running_in_group
 from quarry.operators.similarity import similar_pairs
 from quarry.operators.sketches import heavy_hitters, stratified_sample
 from quarry.operators.versions import latest_versions
@@ -119,3 +119,13 @@ def test_latest_versions_prefers_order_then_payload(spark):
     df = spark.createDataFrame(rows, "Id bigint, v bigint, p string")
     got = {r["Id"]: (r["v"], r["p"]) for r in latest_versions(df, "Id", ("v",)).collect()}
     assert got == {1: (7, "c"), 2: (1, "y")}
+
+
+def test_prior_max_in_group_matches_a_plain_window(spark):
+    rng = random.Random(4)
+    rows = [(rng.randint(0, 3), f"f{rng.randint(0, 4)}", i, rng.randint(0, 100)) for i in range(400)]
+    df = spark.createDataFrame(rows, "g bigint, file string, line bigint, v bigint")
+    got = prior_max_in_group(df, "g", F.struct(F.col("file"), F.floor(F.col("line") / 16)), ["file", "line"], "v")
+    w = Window.partitionBy("g").orderBy("file", "line").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("prior", F.max("v").over(w))
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
