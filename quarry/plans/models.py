@@ -49,7 +49,8 @@ def _text_features(df: DataFrame) -> DataFrame:
     )
 
 
-def _fit_predict(df: DataFrame, features: list[str], label: F.Column, text: bool = False) -> DataFrame:
+def _fit_predict(df: DataFrame, features: list[str], label: F.Column, text: bool = False,
+                 reg: float = 0.01) -> DataFrame:
     """Logistic regression trained on non-held-out rows; ``(Id, probability, label)`` for held-out rows."""
     data = df.withColumn("label_bool", label).withColumn("label", F.col("label_bool").cast("double"))
     stages = []
@@ -62,7 +63,7 @@ def _fit_predict(df: DataFrame, features: list[str], label: F.Column, text: bool
         stages.append(HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 14))
         cols.append("_tf")
     stages += [VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"),
-               LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0)]
+               LogisticRegression(maxIter=50, regParam=reg, elasticNetParam=0.0)]
     model = Pipeline(stages=stages).fit(data.where(~held_out()))
     scored = model.transform(data.where(held_out()))
     return scored.select("Id", vector_to_array("probability")[1].alias("probability"),
@@ -81,14 +82,20 @@ def accepted_answer_predictor(reduced: DataFrame) -> DataFrame:
 
 
 def question_closure_predictor(reduced: DataFrame) -> DataFrame:
-    """Probability that a question gets closed, from its title, body, tags, score, views, date and owner."""
+    """Probability that a question gets closed, from its score, views, text shape, tags, date and owner.
+
+    Score carries most of the signal, so it enters as the value, its negative part
+    and a negative flag; hashed title words were tried and only added noise.
+    """
     base = _text_features(questions(reduced))
+    score = F.col("Score").cast("double")
     qs = base.select(
-        "Id", "Title", "Tags", "ClosedDate", *[c for c in base.columns if c.startswith("f_")],
-        _log1p("ViewCount").alias("f_views"), F.col("Score").cast("double").alias("f_score"),
-        (F.col("Score") < 0).cast("double").alias("f_negative"))
+        "Id", "ClosedDate", *[c for c in base.columns if c.startswith("f_")],
+        _log1p("ViewCount").alias("f_views"), score.alias("f_score"),
+        F.least(score, F.lit(0.0)).alias("f_score_negative_part"), (score < 0).cast("double").alias("f_negative"),
+        (F.log1p(F.greatest(score, F.lit(0.0))) - F.log1p(F.greatest(-score, F.lit(0.0)))).alias("f_score_log"))
     feats = [c for c in qs.columns if c.startswith("f_")]
-    return _fit_predict(qs, feats, F.col("ClosedDate").isNotNull(), text=True)
+    return _fit_predict(qs, feats, F.col("ClosedDate").isNotNull(), reg=0.1)
 
 
 # --------------------------------------------------------------------------- tag recommender
