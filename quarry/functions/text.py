@@ -24,10 +24,10 @@ HREF_PATTERN = r'href="([^"]*)"'
 
 def _entity_char(entity: Column) -> Column:
     """The character an entity body (``amp``, ``#60``, ``#x3C``) stands for."""
-    numeric = F.when(
-        entity.startswith("#x") | entity.startswith("#X"),
-        F.conv(F.substring(entity, 3, 16), 16, 10),
-    ).when(entity.startswith("#"), F.substring(entity, 2, 16))
+    digits = F.regexp_replace(F.substr(entity, F.lit(2)), "^[xX]?0*", "")
+    numeric = F.when(entity.startswith("#x") | entity.startswith("#X"), F.conv(F.coalesce(
+        F.nullif(digits, F.lit("")), F.lit("0")), 16, 10)).when(
+        entity.startswith("#"), F.coalesce(F.nullif(digits, F.lit("")), F.lit("0")))
     code = numeric.try_cast("bigint")
     valid = (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
     decoded = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")

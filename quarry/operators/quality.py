@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -222,18 +222,13 @@ def run_check(df: DataFrame, check: Check) -> DataFrame:
         rows = rows.unionByName(p)
     # One row per constraint: the check status is a window over a handful of rows.
     everything = rows.withColumn("_all_ok", F.min((F.col("constraint_status") == SUCCESS).cast("int")).over(
-        _whole()))
+        Window.partitionBy()))
     return everything.select(
         F.lit(check.name).alias("check"), F.lit(check.level).alias("check_level"),
         F.when(F.col("_all_ok") == 1, SUCCESS).otherwise(check.level).alias("check_status"),
         "constraint", "constraint_status", "constraint_message", "idx").orderBy("idx").drop("idx")
 
 
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
-
-
 def failed(results: DataFrame) -> DataFrame:
     """Results whose status is not exactly ``Success`` (NULL included)."""
     return results.where(~F.col("constraint_status").eqNullSafe(SUCCESS))

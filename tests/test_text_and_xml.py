@@ -13,8 +13,9 @@ from quarry.sources import xml_lines as X
 
 
 def test_entities_are_decoded_once(spark):
-    df = spark.createDataFrame([("a &amp;lt; b &#60; &#x41;&#X42; &bogus; &#0;",)], "t string")
-    assert df.select(decode_entities(F.col("t"))).first()[0] == "a &lt; b < AB &bogus; &#0;"
+    df = spark.createDataFrame([("a &amp;lt; b &#60; &#x41;&#X42; &bogus; &#0; &#00000000000000000065; &#x1F600;",)],
+                               "t string")
+    assert df.select(decode_entities(F.col("t"))).first()[0] == "a &lt; b < AB &bogus; &#0; A \U0001F600"
 
 
 def test_plain_text(spark):
