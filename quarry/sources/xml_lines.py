@@ -73,6 +73,32 @@ def _string_schema(names: list[str]) -> T.StructType:
                         + [T.StructField("_corrupt", T.StringType())])
 
 
+def _attribute_pairs(text: Column) -> Column:
+    """``array<struct<name, value>>`` of a line's attributes, names exact, values unescaped.
+
+    Values are unescaped as an XML parser does: literal tabs and line breaks
+    become spaces, then entity and character references are decoded once.
+    """
+    raw_pairs = F.regexp_extract_all(text, F.lit(ATTRIBUTE_PATTERN), 0)
+
+    def pair(p: Column) -> Column:
+        raw = F.regexp_replace(F.regexp_extract(p, r"""=\s*["']([\s\S]*)["']$""", 1), r"[\t\n\r]", " ")
+        value = F.when(F.instr(raw, "&") > 0, decode_entities(raw)).otherwise(raw)
+        return F.struct(F.regexp_extract(p, r"^([^\s=]+)", 1).alias("name"), value.alias("value"))
+
+    return F.transform(raw_pairs, pair)
+
+
+#: Names of a start tag's attributes (group 1).
+ATTRIBUTE_NAME_PATTERN = r"""([^\s=<>/"']+)\s*=\s*(?:"[^"]*"|'[^']*')"""
+
+
+def _well_formed(text: Column) -> Column:
+    """One well-formed XML element on the line (Spark's XML parser decides well-formedness)."""
+    probe = F.from_xml(text, _string_schema([]), _XML_OPTIONS)
+    return probe["_corrupt"].isNull() & _single_element(text)
+
+
 def parse_row_lines(lines: DataFrame, columns: list[tuple[str, T.DataType]] = schemas.POSTS_COLUMNS,
                     dedupe: bool = True) -> DataFrame:
     """Typed rows of every row line, malformed ones kept as corrupt records.
@@ -81,22 +107,41 @@ def parse_row_lines(lines: DataFrame, columns: list[tuple[str, T.DataType]] = sc
     declared columns and ``corrupt_record``: NULL for a good line; for a bad one
     the line as stored, with every declared column NULL. ``dedupe=False`` leaves
     repeated lines for the caller to remove (a stream dedupes within its watermark).
+
+    Attribute names match columns case-sensitively. Spark's XML parser matches
+    names regardless of case, so its (natively unescaped) value is used only
+    when the line has exactly one attribute of that name in any case and it is
+    spelled exactly; lines with names differing only in case take the exact
+    attribute's value by pattern.
     """
     names = [n for n, _ in columns]
     rows = (unique_lines(lines) if dedupe else lines).where(is_row_line(F.col("text")))
     parsed = rows.select("file", "line_no", "text",
-                         F.from_xml(F.col("text"), _string_schema(names), _XML_OPTIONS).alias("x"))
-    checks = [F.col("x._corrupt").isNull(), _single_element(F.col("text")), F.col("x.Id").isNotNull()]
+                         F.from_xml(F.col("text"), _string_schema(names), _XML_OPTIONS).alias("x"),
+                         F.regexp_extract_all(F.col("text"), F.lit(ATTRIBUTE_NAME_PATTERN), 1).alias("_names"))
+    clash = F.size(F.array_distinct(F.transform("_names", F.lower))) < F.size("_names")
+    # Only lines whose names differ just in case build the exact name-to-value map (once per line).
+    parsed = parsed.withColumn("_exact", F.when(clash & F.col("x._corrupt").isNull(),
+                                                F.map_from_entries(_attribute_pairs(F.col("text")))))
+
+    def value(name: str) -> Column:
+        exact = F.array_contains(F.col("_names"), F.lit(name))
+        return (F.when(~exact, F.lit(None).cast("string"))
+                .when(F.col("_exact").isNull(), F.col(f"x.{name}"))
+                .otherwise(F.try_element_at(F.col("_exact"), F.lit(name))))
+
+    values = {n: value(n) for n in names}
+    checks = [F.col("x._corrupt").isNull(), _single_element(F.col("text")), values["Id"].isNotNull()]
     for n, t in columns:
         if t == schemas.BIGINT:
-            checks.append(_valid_integer(F.col(f"x.{n}")))
+            checks.append(_valid_integer(values[n]))
         elif t == schemas.TIMESTAMP:
-            checks.append(_valid_timestamp(F.col(f"x.{n}")))
+            checks.append(_valid_timestamp(values[n]))
     good = checks[0]
     for c in checks[1:]:
         good = good & F.coalesce(c, F.lit(False))
-    flagged = parsed.withColumn("_good", good)
-    typed = [F.when(F.col("_good"), F.col(f"x.{n}").try_cast(t)).cast(t).alias(n) for n, t in columns]
+    flagged = parsed.withColumns({f"_a_{n}": v for n, v in values.items()}).withColumn("_good", good)
+    typed = [F.when(F.col("_good"), F.col(f"_a_{n}").try_cast(t)).cast(t).alias(n) for n, t in columns]
     return flagged.select("file", "line_no", *typed,
                           F.when(~F.col("_good"), F.col("text")).alias(CORRUPT))
 
@@ -115,22 +160,13 @@ def malformed_rows(lines: DataFrame) -> DataFrame:
 def syntactic_row_lines(lines: DataFrame) -> DataFrame:
     """Row lines that are well-formed XML elements, whatever their values (``file, line_no, text``)."""
     rows = unique_lines(lines).where(is_row_line(F.col("text")))
-    probe = F.from_xml(F.col("text"), _string_schema([]), _XML_OPTIONS)
-    return rows.where(probe["_corrupt"].isNull() & _single_element(F.col("text"))).select("file", "line_no", "text")
+    return rows.where(_well_formed(F.col("text"))).select("file", "line_no", "text")
 
 
 def attribute_values(lines: DataFrame) -> DataFrame:
-    """``(file, line_no, attribute, value)`` for every attribute of every well-formed row line.
-
-    Values are unescaped as an XML parser does: literal tabs and line breaks
-    become spaces, then entity and character references are decoded once.
-    """
-    rows = syntactic_row_lines(lines)
-    pairs = rows.select("file", "line_no", F.explode(
-        F.regexp_extract_all(F.col("text"), F.lit(ATTRIBUTE_PATTERN), 0)).alias("p"))
-    raw = F.regexp_extract(F.col("p"), r"""=\s*["']([\s\S]*)["']$""", 1)
-    return pairs.select("file", "line_no", F.regexp_extract(F.col("p"), r"^([^\s=]+)", 1).alias("attribute"),
-                        decode_entities(F.regexp_replace(raw, r"[\t\n\r]", " ")).alias("value"))
+    """``(file, line_no, attribute, value)`` for every attribute of every well-formed row line."""
+    pairs = syntactic_row_lines(lines).select("file", "line_no", F.explode(_attribute_pairs(F.col("text"))).alias("p"))
+    return pairs.select("file", "line_no", F.col("p.name").alias("attribute"), F.col("p.value").alias("value"))
 
 
 def infer_attribute_types(lines: DataFrame) -> DataFrame:

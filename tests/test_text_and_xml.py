@@ -89,3 +89,12 @@ def test_inference_widens_and_unknown_attributes(spark):
                    "D": ("string", 2), "X": ("string", 1)}
     unknown = X.unknown_attributes(lines, ["Id"]).where(F.col("attribute") == "X").first()
     assert (unknown["lines"], unknown["sample_value"]) == (1, "q")
+
+
+def test_attribute_names_match_case_sensitively(spark):
+    # Made-up lines whose attribute names differ from the columns only in case.
+    lines = _lines(spark, ['<row id="5" />', '<row id="5" Id="6" Body="&amp;x" />', '<row Id="7" body="x" />'])
+    rows = {r["line_no"]: r for r in X.parse_row_lines(lines).collect()}
+    assert rows[1][X.CORRUPT] is not None
+    assert (rows[2]["Id"], rows[2]["Body"]) == (6, "&x")
+    assert (rows[3]["Id"], rows[3]["Body"]) == (7, None)
