@@ -120,9 +120,12 @@ def parse_row_lines(lines: DataFrame, columns: list[tuple[str, T.DataType]] = sc
                          F.from_xml(F.col("text"), _string_schema(names), _XML_OPTIONS).alias("x"),
                          F.regexp_extract_all(F.col("text"), F.lit(ATTRIBUTE_NAME_PATTERN), 1).alias("_names"))
     clash = F.size(F.array_distinct(F.transform("_names", F.lower))) < F.size("_names")
-    # Only lines whose names differ just in case build the exact name-to-value map (once per line).
-    parsed = parsed.withColumn("_exact", F.when(clash & F.col("x._corrupt").isNull(),
-                                                F.map_from_entries(_attribute_pairs(F.col("text")))))
+    distinct_exact = F.size(F.array_distinct("_names")) == F.size("_names")
+    # Only well-formed lines whose names differ just in case build the exact name-to-value map
+    # (once per line); a name repeated exactly makes a line malformed, so map keys are unique.
+    parsed = parsed.withColumn("_exact", F.when(
+        clash & distinct_exact & F.col("x._corrupt").isNull() & _single_element(F.col("text")),
+        F.map_from_entries(_attribute_pairs(F.col("text")))))
 
     def value(name: str) -> Column:
         exact = F.array_contains(F.col("_names"), F.lit(name))
