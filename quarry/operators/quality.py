@@ -179,7 +179,7 @@ def unique_counts(df: DataFrame, columns: list[str]) -> DataFrame:
         F.sum("cnt").alias("non_null_rows"), F.count(F.lit(1)).alias("distinct_values"),
         F.count_if(F.col("cnt") == 1).alias("unique_values"))
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    out = names.join(F.broadcast(per_col), "column_name", "left")
+    out = names.join(F.broadcast(per_col), "column_name", "left")  # one row per column
     return out.select("column_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                        for c in ("non_null_rows", "distinct_values", "unique_values")])
 
@@ -207,7 +207,7 @@ def run_check(df: DataFrame, check: Check) -> DataFrame:
         counts = unique_counts(df, [c.column for _, c in unique_cols])
         idx = spark.createDataFrame([(i, c.column, c.label) for i, c in unique_cols],
                                     "idx int, column_name string, constraint string")
-        joined = idx.join(F.broadcast(counts), "column_name", "left")
+        joined = idx.join(F.broadcast(counts), "column_name", "left")  # one row per unique column
         dup = F.col("non_null_rows") - F.col("unique_values")
         ok = (F.col("non_null_rows") > 0) & (dup == 0)
         parts.append(joined.select(

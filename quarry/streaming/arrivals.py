@@ -58,7 +58,7 @@ def upsert_bucketed(batch: DataFrame, path: str, key: str, order: Sequence[str],
     rows = batch.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     current = _read_or_none(spark, path)
     if current is not None:
-        touched = rows.select("_bucket").distinct()
+        touched = rows.select("_bucket").distinct()  # at most ``buckets`` rows
         rows = current.join(F.broadcast(touched), "_bucket", "left_semi").select(*rows.columns).unionByName(rows)
     merged = pick_versions(rows, key, order, pick)
     scratch = f"{path.rstrip('/')}_pending/batch={batch_id}"
@@ -133,7 +133,7 @@ def start_file_checks(spark: SparkSession, landing: str, state: str, files_per_b
         verdicts = X.file_verdicts(batch)
         verdicts.withColumn("_file", F.col("file")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("_file").parquet(f"{root}/verdicts")
-        accepted = verdicts.where(F.col("status") == "accepted").select("file")
+        accepted = verdicts.where(F.col("status") == "accepted").select("file")  # at most files_per_batch rows
         rows = X.well_formed_rows(batch).join(F.broadcast(accepted), "file", "left_semi")
         rows.withColumn("_file", F.col("file")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("_file").parquet(f"{root}/staging")
