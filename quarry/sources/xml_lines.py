@@ -145,8 +145,10 @@ def parse_row_lines(lines: DataFrame, columns: list[tuple[str, T.DataType]] = sc
         good = good & F.coalesce(c, F.lit(False))
     flagged = parsed.withColumns({f"_a_{n}": v for n, v in values.items()}).withColumn("_good", good)
     typed = [F.when(F.col("_good"), F.col(f"_a_{n}").try_cast(t)).cast(t).alias(n) for n, t in columns]
-    return flagged.select("file", "line_no", *typed,
-                          F.when(~F.col("_good"), F.col("text")).alias(CORRUPT))
+    record = F.struct(F.col("file"), F.col("line_no"), *typed, F.when(~F.col("_good"), F.col("text")).alias(CORRUPT))
+    # The record comes out of a generator: a later filter on its fields (say, corrupt_record
+    # IS NULL) cannot be pushed below it, which would copy the parse into every reference.
+    return flagged.select(F.inline(F.array(record)))
 
 
 def well_formed_rows(lines: DataFrame) -> DataFrame:
