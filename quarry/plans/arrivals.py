@@ -73,19 +73,28 @@ def dump_file_intake(post_xml: DataFrame, warehouse: Warehouse, table: str = "ar
 
 # --------------------------------------------------------------------------- versions
 
+def newest_arrivals(rows: DataFrame) -> DataFrame:
+    """The newest of already parsed, well-formed arrival rows per post (see :func:`arrival_dedup`)."""
+    best = latest_versions(rows.select(*ARRIVAL_COLUMNS), "Id", ("LastActivityDate", "file", "line_no"))
+    return best.select(*ARRIVAL_COLUMNS)
+
+
 def arrival_dedup(post_xml: DataFrame) -> DataFrame:
     """The newest well-formed arrival version of each post.
 
     Latest LastActivityDate wins (an undated row loses to any dated one); ties go
     to the greater file name, then the greater line number.
     """
-    rows = X.well_formed_rows(post_xml)
-    best = latest_versions(rows, "Id", ("LastActivityDate", "file", "line_no"))
-    return best.select(*ARRIVAL_COLUMNS)
+    return newest_arrivals(X.well_formed_rows(post_xml))
 
 
 def merge_versions(posts: DataFrame, post_xml: DataFrame) -> DataFrame:
-    """Posts merged with the arrivals by Id, with ``source`` 'arrival' or 'snapshot'.
+    """Posts merged with the arrivals by Id, with ``source`` 'arrival' or 'snapshot'."""
+    return merge_rows(posts, X.well_formed_rows(post_xml))
+
+
+def merge_rows(posts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Posts merged by Id with parsed, well-formed arrival rows.
 
     The arrival version replaces the snapshot only when its LastActivityDate is
     later; new Ids are inserted; late or repeated arrivals change nothing. Done
@@ -93,8 +102,8 @@ def merge_versions(posts: DataFrame, post_xml: DataFrame) -> DataFrame:
     """
     snapshot = reduce_posts(posts).select(*schemas.POSTS_NAMES, F.lit("snapshot").alias("source"),
                                           F.lit(1).alias("_prefer"))
-    arrivals = arrival_dedup(post_xml).select(*schemas.POSTS_NAMES, F.lit("arrival").alias("source"),
-                                              F.lit(0).alias("_prefer"))
+    arrivals = newest_arrivals(rows).select(*schemas.POSTS_NAMES, F.lit("arrival").alias("source"),
+                                            F.lit(0).alias("_prefer"))
     best = latest_versions(snapshot.unionByName(arrivals), "Id", ("LastActivityDate", "_prefer"))
     return best.select(*schemas.POSTS_NAMES, "source")
 
@@ -102,15 +111,19 @@ def merge_versions(posts: DataFrame, post_xml: DataFrame) -> DataFrame:
 def daily_posts_upsert(posts: DataFrame, post_xml: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge the arrivals into posts and publish the result as the warehouse ``posts`` table.
 
-    Malformed arrival lines are written to ``arrival_quarantine`` with file and
-    line number. Both tables are replaced, so merging the same files again gives
+    The lines are parsed once into staging. Malformed arrival lines are written
+    to ``arrival_quarantine`` with file and line number. Both tables are replaced, so merging the same files again gives
     the same tables.
     """
-    merged = merge_versions(posts, post_xml)
-    stage(merged, warehouse.root, "posts_merged")
-    result = read_staged(warehouse.spark, warehouse.root, "posts_merged")
+    spark = warehouse.spark
+    stage(X.parse_row_lines(post_xml), warehouse.root, "arrivals_parsed")
+    parsed = read_staged(spark, warehouse.root, "arrivals_parsed")
+    good = parsed.where(F.col(X.CORRUPT).isNull()).drop(X.CORRUPT)
+    stage(merge_rows(posts, good), warehouse.root, "posts_merged")
+    result = read_staged(spark, warehouse.root, "posts_merged")
     warehouse.replace("posts", result.drop("source"), schemas.POSTS_SCHEMA)
-    warehouse.replace("arrival_quarantine", X.malformed_rows(post_xml))
+    warehouse.replace("arrival_quarantine", parsed.where(F.col(X.CORRUPT).isNotNull()).select(
+        "file", "line_no", F.col(X.CORRUPT).alias("text")))
     return result
 
 
