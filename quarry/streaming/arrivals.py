@@ -122,7 +122,7 @@ def quarantine(spark: SparkSession, state: str) -> DataFrame | None:
 
 def start_file_checks(spark: SparkSession, landing: str, state: str, files_per_batch: int = 1,
                       available_now: bool = True) -> StreamingQuery:
-    """Judge each landed file whole and load the accepted ones into a typed staging table.
+    """Check each landed file whole and load the accepted ones into a typed staging table.
 
     ``verdicts`` and ``staging`` are partitioned by file name and overwritten per
     file, so a file delivered twice gives one verdict and is loaded once.
