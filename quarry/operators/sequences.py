@@ -23,7 +23,9 @@ def running_in_group(df: DataFrame, group: str, chunk: Column, order: list[str],
     ``chunk`` must be monotone in ``order`` within a group (a coarser key of the
     first ordering column), so every chunk is a contiguous run of the order.
     """
-    with_chunk = df.withColumn("_chunk", chunk)
+    # One exchange by (group, chunk) feeds both the in-chunk window and the chunk totals, so the
+    # input is computed once (Spark reuses the exchange) and a hot group still spreads over chunks.
+    with_chunk = df.withColumn("_chunk", chunk).repartition(group, "_chunk")
     w = Window.partitionBy(group, "_chunk").orderBy(*order)
     local = with_chunk.select(
         "*", F.row_number().over(w).alias("_rn"),
@@ -53,7 +55,7 @@ def prior_max_in_group(df: DataFrame, group: str, chunk: Column, order: list[str
     Chunked like :func:`running_in_group`: a window inside each chunk, chunk maxima
     carried forward by a window over the group's chunks, combined with ``greatest``.
     """
-    with_chunk = df.withColumn("_chunk", chunk)
+    with_chunk = df.withColumn("_chunk", chunk).repartition(group, "_chunk")
     w = Window.partitionBy(group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = with_chunk.withColumn("_local", F.max(value).over(w))
     maxima = with_chunk.groupBy(group, "_chunk").agg(F.max(value).alias("_cmax"))
