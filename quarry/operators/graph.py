@@ -59,25 +59,29 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     return ranks.select("node", F.col("rank").alias("pagerank"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the least node of its connected component (edges taken both ways).
 
-    Min-label propagation: each round a node takes the least label among itself
-    and its neighbours, until no label changes. Returns ``(node, component)``.
+    Alternates two steps until the edges stop changing: every node links its greater neighbours,
+    then its lesser ones, to the least node it knows. Long chains halve in each pass, so the number
+    of passes grows with the logarithm of a component's size, and there is no limit on it. Only
+    grouped minima and joins are used; no task holds a node's neighbours. Returns ``(node, component)``.
     """
-    nodes = nodes.select("node").distinct()
-    both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))).distinct().cache()
-    labels = _persist(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offers = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("_l")), "b").groupBy(
-            F.col("a").alias("node")).agg(F.min("_l").alias("_best"))
-        new = labels.join(offers, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_best"), F.col("label"))).alias("label"),
-            F.col("label").alias("_old"))
-        new = _persist(new)
-        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new.drop("_old")
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    links = _persist(edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+                     .where("u <> v").distinct())
+    state = None
+    while state != (state := _fingerprint(links)):
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        links = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = links.groupBy("u").agg(F.min("v").alias("m"))
+        links = _persist(links.join(least, "u").select(
+            F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))
+                      ).alias("e")).select("e.*").where("u <> v").distinct())
+    return nodes.select("node").distinct().join(links.select(F.col("u").alias("node"), F.col("v").alias("_to")), "node", "left") \
+        .select("node", F.coalesce("_to", "node").alias("component"))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")),
+                           F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first())
