@@ -47,7 +47,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text", F.struct(*others).alias("others"))
     named = texts.where("text is not null and doc_id is not null")
     hashes = with_chunks(named.select("doc_id", "text")).select("doc_id", F.posexplode(F.transform("chunks", lambda c: F.when(
-        (c["n"] > 1) & (F.trim(c["text"]) != ""), F.xxhash64(c["text"])))).alias("at", "hash")).where("hash is not null")
+        (c["n"] > 1) & c["text"].rlike(r"\S"), F.xxhash64(c["text"])))).alias("at", "hash")).where("hash is not null")
     hashes = stored(hashes, "chunks")
     repeated = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     places = stored(hashes.join(repeated, "hash").groupBy("doc_id").agg(F.collect_set("at").alias("places")), "places")

@@ -145,11 +145,14 @@ def extract(page: str, rule: dict | None) -> str:
         own = False
     main, fixed = tuple(rule["main"].split(" ")) if rule["main"] else (), set(rule["fixed"])
     blocks: dict[int, list[str]] = {}
+    changing: set[int] = set()  # a block goes only if all of it belongs to the template
     for path, block, text in text_runs(page):
         names = tuple(x.replace(" ", "_") for x in path)
-        if names[:len(main)] == main and not any(map(is_aside, path)) and (not fixed or " ".join(names) not in fixed):
+        if names[:len(main)] == main and not any(map(is_aside, path)):
             blocks.setdefault(block, []).append(text)
-    joined = (" ".join(html.unescape("".join(parts)).split()) for parts in blocks.values())
+            if not fixed or text.strip() and " ".join(names) not in fixed:
+                changing.add(block)
+    joined = (" ".join(html.unescape("".join(parts)).split()) for block, parts in blocks.items() if block in changing)
     text = "\n\n".join(b for b in joined if b)
     return text if text or own else extract(page, None)
 
