@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"<([^<>]*)>"
 
 #: A well-formed packed list: one or more tokens with a non-empty name, nothing else.
-WELL_FORMED_PATTERN = r"^(<[^<>]+>)+$"
+WELL_FORMED_PATTERN = r"^(<[^<>]+>)+\z"
 
 
 def tag_token(name: Column) -> Column:

@@ -25,8 +25,9 @@ HREF_PATTERN = r'href="([^"]*)"'
 def _entity_char(entity: Column) -> Column:
     """The character an entity body (``amp``, ``#60``, ``#x3C``) stands for."""
     digits = F.regexp_replace(F.substr(entity, F.lit(2)), "^[xX]?0*", "")
-    numeric = F.when(entity.startswith("#x") | entity.startswith("#X"), F.conv(F.coalesce(
-        F.nullif(digits, F.lit("")), F.lit("0")), 16, 10)).when(
+    # Eight digits hold every code point; longer numbers are none and would overflow.
+    numeric = F.when(entity.startswith("#x") | entity.startswith("#X"), F.when(F.length(digits) <= 8, F.conv(F.coalesce(
+        F.nullif(digits, F.lit("")), F.lit("0")), 16, 10))).when(
         entity.startswith("#"), F.coalesce(F.nullif(digits, F.lit("")), F.lit("0")))
     code = numeric.try_cast("bigint")
     valid = (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
@@ -34,6 +35,7 @@ def _entity_char(entity: Column) -> Column:
     named = F.create_map(*[x for k, v in NAMED_ENTITIES.items() for x in (F.lit(k), F.lit(v))])
     return F.coalesce(
         named[entity],
+        F.when(code == 0xFEFF, F.lit("\ufeff")),  # which decoding would take for a byte-order mark
         F.when(valid, decoded),
         F.concat(F.lit("&"), entity, F.lit(";")),
     )

@@ -324,21 +324,22 @@ def incremental_bridge_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- load and warehouse
 
+def _staged(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """Stage the tables in a folder of this run; returns it and the counts."""
+    t, root = Tables(spark, data_dir), warehouse_for(spark, data_dir).run_dir
+    return root, L.staged_tables(t.posts, t.tags, root)
+
+
 def staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return L.staged_tables(t.posts, t.tags, warehouse_for(spark, data_dir).root)
+    return _staged(spark, data_dir)[1]
 
 
 def staged_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = warehouse_for(spark, data_dir).root
-    staged_tables(spark, data_dir).collect()
-    return L.staged_schema_report(spark, root)
+    return L.staged_schema_report(spark, _staged(spark, data_dir)[0])
 
 
 def sql_over_staged_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = warehouse_for(spark, data_dir).root
-    staged_tables(spark, data_dir).collect()
-    return L.sql_over_staged_views(spark, root)
+    return L.sql_over_staged_views(spark, _staged(spark, data_dir)[0])
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

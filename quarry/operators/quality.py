@@ -73,7 +73,7 @@ def is_complete(column: str) -> Constraint:
 
 def has_completeness(column: str, minimum: float, hint: str | None = None) -> Constraint:
     return Constraint("completeness", column, minimum=minimum,
-                      hint=hint if hint is not None else f"It should be above {minimum}!")
+                      hint=hint if hint is not None else f"At least {minimum} of the values must be present!")
 
 
 def is_unique(column: str) -> Constraint:
@@ -154,7 +154,7 @@ def _scan_row(i: int, c: Constraint, n: Column, col: Column | None) -> Column:
 
 
 def unique_counts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """``(column_name, non_null_rows, distinct_values, unique_values)`` for each column.
+    """``(column_name, non_null_rows, distinct_values, unique_values, all_rows)`` for each column.
 
     All columns are unpivoted into one ``(column_name, value)`` stream and counted
     in a single grouped pass. Values are compared as exact text (long strings by
@@ -162,7 +162,7 @@ def unique_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """
     if not columns:
         return df.sparkSession.createDataFrame([], "column_name string, non_null_rows bigint, "
-                                                   "distinct_values bigint, unique_values bigint")
+                                                   "distinct_values bigint, unique_values bigint, all_rows bigint")
     types = dict(df.dtypes)
 
     def key(c: str) -> Column:
@@ -173,15 +173,15 @@ def unique_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), key(c).alias("value")) for c in columns])).alias("s")).select("s.*")
-    per_value = stacked.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("cnt"))
+    per_value = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    known = F.col("value").isNotNull()
     per_col = per_value.groupBy("column_name").agg(
-        F.sum("cnt").alias("non_null_rows"), F.count(F.lit(1)).alias("distinct_values"),
-        F.count_if(F.col("cnt") == 1).alias("unique_values"))
+        F.sum(F.when(known, F.col("cnt"))).alias("non_null_rows"), F.count_if(known).alias("distinct_values"),
+        F.count_if(known & (F.col("cnt") == 1)).alias("unique_values"), F.sum("cnt").alias("all_rows"))
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     out = names.join(F.broadcast(per_col), "column_name", "left")  # one row per column
     return out.select("column_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                       for c in ("non_null_rows", "distinct_values", "unique_values")])
+                                       for c in ("non_null_rows", "distinct_values", "unique_values", "all_rows")])
 
 
 def run_check(df: DataFrame, check: Check) -> DataFrame:
@@ -209,10 +209,10 @@ def run_check(df: DataFrame, check: Check) -> DataFrame:
                                     "idx int, column_name string, constraint string")
         joined = idx.join(F.broadcast(counts), "column_name", "left")  # one row per unique column
         dup = F.col("non_null_rows") - F.col("unique_values")
-        ok = (F.col("non_null_rows") > 0) & (dup == 0)
+        ok = (F.col("all_rows") > 0) & (dup == 0)
         parts.append(joined.select(
             "idx", "constraint", F.when(ok, SUCCESS).otherwise(FAILURE).alias("constraint_status"),
-            F.when(ok, F.lit("")).when(F.col("non_null_rows") == 0, F.lit("Value: no values; the ratio is undefined!"))
+            F.when(ok, F.lit("")).when(F.col("all_rows") == 0, F.lit("Value: no values; the ratio is undefined!"))
             .otherwise(_fail_message(dup, F.col("non_null_rows"), "")).alias("constraint_message")))
     if static_rows:
         parts.append(spark.createDataFrame(static_rows, "idx int, constraint string, constraint_status string, "

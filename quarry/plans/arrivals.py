@@ -116,11 +116,11 @@ def daily_posts_upsert(posts: DataFrame, post_xml: DataFrame, warehouse: Warehou
     the same tables.
     """
     spark = warehouse.spark
-    stage(X.parse_row_lines(post_xml), warehouse.root, "arrivals_parsed")
-    parsed = read_staged(spark, warehouse.root, "arrivals_parsed")
+    stage(X.parse_row_lines(post_xml), warehouse.run_dir, "arrivals_parsed")
+    parsed = read_staged(spark, warehouse.run_dir, "arrivals_parsed")
     good = parsed.where(F.col(X.CORRUPT).isNull()).drop(X.CORRUPT)
-    stage(merge_rows(posts, good), warehouse.root, "posts_merged")
-    result = read_staged(spark, warehouse.root, "posts_merged")
+    stage(merge_rows(posts, good), warehouse.run_dir, "posts_merged")
+    result = read_staged(spark, warehouse.run_dir, "posts_merged")
     warehouse.replace("posts", result.drop("source"), schemas.POSTS_SCHEMA)
     warehouse.replace("arrival_quarantine", parsed.where(F.col(X.CORRUPT).isNotNull()).select(
         "file", "line_no", F.col(X.CORRUPT).alias("text")))
@@ -196,12 +196,12 @@ def incremental_bridge_update(posts: DataFrame, tags: DataFrame, post_xml: DataF
                               warehouse: Warehouse) -> DataFrame:
     """Compute the bridge changes and apply them to the published ``posts_tags`` table."""
     changes = bridge_changes(posts, tags, post_xml)
-    stage(changes, warehouse.root, "posts_tags_changes")
-    changes = read_staged(warehouse.spark, warehouse.root, "posts_tags_changes")
+    stage(changes, warehouse.run_dir, "posts_tags_changes")
+    changes = read_staged(warehouse.spark, warehouse.run_dir, "posts_tags_changes")
     base = warehouse.table("posts_tags") if warehouse.exists("posts_tags") else \
         tag_bridge(reduce_posts(posts), tags)
-    stage(apply_bridge_changes(base, changes), warehouse.root, "posts_tags_next")
-    warehouse.replace("posts_tags", read_staged(warehouse.spark, warehouse.root, "posts_tags_next"),
+    stage(apply_bridge_changes(base, changes), warehouse.run_dir, "posts_tags_next")
+    warehouse.replace("posts_tags", read_staged(warehouse.spark, warehouse.run_dir, "posts_tags_next"),
                       schemas.BRIDGE_SCHEMA)
     return changes
 

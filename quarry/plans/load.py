@@ -181,7 +181,7 @@ def run_full_load(posts: DataFrame, tags: DataFrame, warehouse: Warehouse,
     """
     notify = on_step or (lambda step: None)
     spark = posts.sparkSession
-    root = warehouse.root
+    root = warehouse.run_dir
     bridge = tag_bridge(reduce_posts(posts), tags)
     for name, df in (("posts", posts), ("tags", tags), ("posts_tags", bridge)):
         stage(df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TABLE_SCHEMAS[name].fields]), root, name)

@@ -1,11 +1,12 @@
 """Staging folders and warehouse tables on shared storage.
 
-**Staging** overwrites ``<root>/staging/<name>`` with Parquet, as written.
+**Staging** writes ``<root>/staging/<name>`` as Parquet. Jobs stage under their warehouse's
+``run_dir``, which no other run shares, so jobs that run at once never touch each other's files.
 
 **Warehouse** tables are Parquet folders ``<root>/warehouse/<name>/v=<version>``.
-A new version becomes visible only when a row naming it is appended to the
-version log ``<root>/warehouse/_versions`` (itself an append-only Parquet table),
-so a reader always sees a table's whole old or whole new contents, and a job
+A new version becomes visible only when a row naming it is written to the
+version log ``<root>/warehouse/_versions``, where each commit has a folder of its
+own and so cannot disturb another one. A reader always sees a table's whole old or whole new contents, and a job
 stopped midway leaves at most an unreferenced folder that the next run ignores.
 Rows are always matched to a table's declared columns **by name**: absent
 nullable columns become NULL and unknown columns are refused. Every registered
@@ -15,10 +16,12 @@ table is also exposed to SQL as a temporary view of the same name.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from quarry.session import workspace_dir
 
@@ -53,12 +56,15 @@ class Warehouse:
         self.spark = spark
         self.root = (root or workspace_dir(spark)).rstrip("/") + "/warehouse"
         self.log_path = f"{self.root}/_versions"
+        self.run_dir = f"{self.root}/_runs/{uuid.uuid4().hex}"
 
     # ------------------------------------------------------------------ versions
     def _log(self) -> DataFrame:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.log_path}/commit-*")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def versions(self) -> dict[str, str]:
@@ -80,7 +86,7 @@ class Warehouse:
         entry = self.spark.createDataFrame(
             [(name, version, rows)], "table_name string, version string, rows bigint").withColumn(
             "committed_at", F.localtimestamp())
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        entry.coalesce(1).write.parquet(f"{self.log_path}/commit-{version}-{uuid.uuid4().hex}")
 
     # ------------------------------------------------------------------ reads
     def table(self, name: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def test_failed_gate_records_results_and_keeps_warehouse(spark, inputs, workspac
     assert results.where(F.col("constraint_status") != "Success").count() > 0
     assert _rows(wh.table("posts")) == before and not wh.exists("posts_tags")
     assert wh.exists("foreign_key_orphans")
-    staged = spark.read.parquet(f"{wh.root}/staging/posts")
+    staged = spark.read.parquet(f"{wh.run_dir}/staging/posts")
     assert staged.count() == posts.count() and staged.columns == schemas.POSTS_NAMES
 
 
@@ -85,6 +87,16 @@ def test_append_matches_columns_by_name(spark, workspace):
     assert wh.sql("SELECT count(*) AS n FROM t").first()["n"] == 2
 
 
+def test_tables_replaced_at_once_are_all_committed(spark, workspace):
+    def replace(i: int) -> None:
+        Warehouse(spark, workspace).replace(f"t{i}", spark.range(i + 1))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(replace, range(16)))
+    wh = Warehouse(spark, workspace)
+    assert {n: wh.table(n).count() for n in wh.versions()} == {f"t{i}": i + 1 for i in range(16)}
+
+
 def test_replace_switches_whole_versions(spark, workspace):
     wh = Warehouse(spark, workspace)
     wh.replace("t", spark.createDataFrame([(1,)], "a bigint"))

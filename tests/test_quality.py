@@ -20,6 +20,11 @@ def test_unique_is_not_distinct(spark):
     assert _status(spark, [1, 2, 3, None], is_unique("c"))[0] == "Success"
 
 
+def test_a_column_of_nulls_only_is_unique(spark):
+    df = spark.createDataFrame([(None,), (None,)], "a bigint")
+    assert run_check(df, Check("c", "Warning", (is_unique("a"),))).first()["constraint_status"] == "Success"
+
+
 def test_non_negative_lets_null_pass(spark):
     assert _status(spark, [0, 5, None], is_non_negative("c"))[0] == "Success"
     status, message, check_status = _status(spark, [0, -1], is_non_negative("c"))

@@ -8,6 +8,7 @@ import xml.etree.ElementTree as ET
 from pyspark.sql import functions as F
 
 from quarry import schemas
+from quarry.functions.tags import WELL_FORMED_PATTERN
 from quarry.functions.text import decode_entities, link_hosts, plain_text, word_count
 from quarry.sources import xml_lines as X
 
@@ -18,6 +19,17 @@ def test_entities_are_decoded_once(spark):
     assert df.select(decode_entities(F.col("t"))).first()[0] == "a &lt; b < AB &bogus; &#0; A \U0001F600"
 
 
+def test_numeric_references_at_the_edges(spark):
+    df = spark.createDataFrame([("&#x1FFFFFFFFFFFFFFFFF;a&#xFEFF;b",)], "t string")
+    assert df.select(decode_entities(F.col("t"))).first()[0] == "&#x1FFFFFFFFFFFFFFFFF;a\ufeffb"
+
+
+def test_patterns_refuse_a_final_line_break(spark):
+    row = spark.createDataFrame([("<a>\n", "5\n")], "tags string, id string").select(
+        F.col("tags").rlike(WELL_FORMED_PATTERN), F.col("id").rlike(X.INTEGER_PATTERN)).first()
+    assert tuple(row) == (False, False)
+
+
 def test_plain_text(spark):
     rows = [("<p>Hi &amp; <b>bye</b></p>\n\t<x  a>b<", ), ("", ), ("<p>\u00a0 </p>", ), ("a\u200bb  c", )]
     df = spark.createDataFrame(rows, "b string").select(plain_text(F.col("b")).alias("p"))
