@@ -153,6 +153,12 @@ def posts_by_tag_name(spark: SparkSession, data_dir: str, name: str | None = Non
     return TG.posts_by_tag_name(reduced, name if name is not None else TG.most_used_name(t.tags))
 
 
+def posts_by_bracketed_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts carrying the tag list's first name that itself holds '<' or '>', which only a literal match finds."""
+    t, reduced = _inputs(spark, data_dir)
+    return TG.posts_by_tag_name(reduced, TG.bracketed_name(t.tags))
+
+
 # --------------------------------------------------------------------------- quality
 
 def posts_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,9 +360,18 @@ def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the load and return its 44 recorded results (published only when all pass)."""
+    """Run the load and return its 44 recorded results.
+
+    Raises :class:`quarry.plans.load.LoadRejected`, which carries the results, unless everything passed
+    and was published.
+    """
     t = Tables(spark, data_dir)
-    return L.full_load(t.posts, t.tags, warehouse_for(spark, data_dir))
+    return L.run_full_load(t.posts, t.tags, warehouse_for(spark, data_dir))
+
+
+def xml_dump_load(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Load ``Posts.xml`` and ``Tags.xml`` of ``dump_dir`` into its warehouse; returns the published posts."""
+    return L.load_dumps(f"{dump_dir}/Posts.xml", f"{dump_dir}/Tags.xml", warehouse_for(spark, dump_dir))
 
 
 def open_questions_table(spark: SparkSession, data_dir: str) -> DataFrame:

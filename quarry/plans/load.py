@@ -2,8 +2,8 @@
 
 Steps of :func:`run_full_load`, each safe to repeat:
 
-1. derive the post-tag bridge from posts reduced to one version per Id;
-2. stage posts, tags and posts_tags as Parquet, overwriting earlier staging;
+1. stage posts and tags as Parquet in a folder of the run's own;
+2. derive the post-tag bridge from posts reduced to one version per Id, and stage it too;
 3. evaluate the 44 constraints on the staged snapshot (what is validated is
    exactly what will be published);
 4. replace the ``check_results`` table with all 44 rows;
@@ -30,6 +30,7 @@ from quarry.operators.versions import reduce_posts
 from quarry.plans import quality as Q
 from quarry.plans.common import answers, questions
 from quarry.sources.warehouse import Warehouse, read_staged, stage
+from quarry.sources.xml_files import load_dump
 
 STAGED = ("posts", "tags", "posts_tags")
 
@@ -182,11 +183,14 @@ def run_full_load(posts: DataFrame, tags: DataFrame, warehouse: Warehouse,
     notify = on_step or (lambda step: None)
     spark = posts.sparkSession
     root = warehouse.run_dir
-    bridge = tag_bridge(reduce_posts(posts), tags)
-    for name, df in (("posts", posts), ("tags", tags), ("posts_tags", bridge)):
+    def staged(name: str, df: DataFrame) -> DataFrame:
         stage(df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TABLE_SCHEMAS[name].fields]), root, name)
         notify(f"staged:{name}")
-    s_posts, s_tags, s_bridge = (read_staged(spark, root, n) for n in STAGED)
+        return read_staged(spark, root, name)
+
+    # The bridge comes from the staged tables, so the inputs (XML dumps, say) are read and parsed once.
+    s_posts, s_tags = staged("posts", posts), staged("tags", tags)
+    s_bridge = staged("posts_tags", tag_bridge(reduce_posts(s_posts), s_tags))
     results = (Q.posts_suite(s_posts, min_sizes[0]).unionByName(Q.tags_suite(s_tags, min_sizes[1]))
                .unionByName(Q.bridge_suite(s_bridge, min_sizes[2])))
     failures = quality_gate(results, warehouse)
@@ -206,13 +210,16 @@ def run_full_load(posts: DataFrame, tags: DataFrame, warehouse: Warehouse,
     return recorded
 
 
-def full_load(posts: DataFrame, tags: DataFrame, warehouse: Warehouse,
-              on_step: Callable[[str], None] | None = None) -> DataFrame:
-    """Run the load and return the 44 recorded results whether or not it was published."""
-    try:
-        return run_full_load(posts, tags, warehouse, on_step)
-    except LoadRejected as rejected:
-        return rejected.results
+def load_dumps(posts_path: str, tags_path: str, warehouse: Warehouse) -> DataFrame:
+    """Load the XML dumps of posts and tags into the warehouse; returns the published posts.
+
+    Raises :class:`LoadRejected` when a check fails, and an error for malformed XML or a value that does
+    not fit its column. The warehouse tables then keep their previous contents.
+    """
+    posts = load_dump(warehouse.spark, posts_path, schemas.POSTS_SCHEMA)
+    tags = load_dump(warehouse.spark, tags_path, schemas.TAGS_SCHEMA)
+    run_full_load(posts, tags, warehouse)
+    return warehouse.table("posts")
 
 
 # --------------------------------------------------------------------------- tables from queries

@@ -481,6 +481,19 @@ def most_used_name(tags: DataFrame) -> str | None:
     return row[0] if row else None
 
 
+def bracketed_name(tags: DataFrame) -> str | None:
+    """The TagName holding '<' or '>' on the tags row with the smallest Id."""
+    row = tags.where(F.col("TagName").rlike("[<>]") & F.col("Id").isNotNull()).orderBy("Id").select("TagName").first()
+    return row[0] if row else None
+
+
+#: DuckDB reference of a lookup by :func:`bracketed_name`.
+POSTS_BY_BRACKETED_NAME_SQL = with_reduced("""
+, pick AS (SELECT TagName FROM tags WHERE contains(TagName, '<') OR contains(TagName, '>') ORDER BY Id LIMIT 1)
+SELECT Id, PostTypeId, CreationDate, Title, Tags FROM rp
+WHERE contains(Tags, '<' || (SELECT TagName FROM pick) || '>')""")
+
+
 def posts_by_tag_name(reduced: DataFrame, name: str | None) -> DataFrame:
     """Posts whose Tags holds ``<name>`` literally (case-sensitive, untrimmed)."""
     cols = ["Id", "PostTypeId", "CreationDate", "Title", "Tags"]

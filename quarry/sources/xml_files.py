@@ -1,9 +1,12 @@
 """Reading and writing XML dump files.
 
-Two scans, chosen by the file layout:
+Three scans, chosen by the file layout:
 
-* :func:`read_row_lines` reads dumps with one ``<row .../>`` per line as text
-  (split across tasks like any text file), keeps each line's file and number,
+* :func:`load_dump` reads whole dumps with one ``<row .../>`` per line, in parallel
+  parts, and fails on anything malformed.
+
+* :func:`read_row_lines` reads daily arrival shards with one ``<row .../>`` per line as text, one
+  task per file, keeps each line's file and number,
   and parses it with :mod:`quarry.sources.xml_lines`. Malformed lines are
   handled per ``mode``: ``FAILFAST`` raises, ``PERMISSIVE`` keeps them as
   corrupt records, ``DROPMALFORMED`` drops them; valid lines are never lost.
@@ -18,7 +21,7 @@ cast, so a bad value marks its record malformed instead of failing the read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +31,10 @@ from quarry.sources.tables import conform
 
 MODES = ("FAILFAST", "PERMISSIVE", "DROPMALFORMED")
 
+#: Lines that begin and end a dump's root element.
+ROOT_START = r"^(\s*<\?xml [^<>]*\?>)?\s*<(?!row[\s/>])[A-Za-z_][\w.-]*(\s[^<>]*)?(?<!/)>\s*\z"
+ROOT_END = r"^\s*</[A-Za-z_][\w.-]*\s*>\s*\z"
+
 
 class MalformedRecords(ValueError):
     """A fail-fast scan met malformed records; ``lines`` holds them as ``(file, line_no, text)``."""
@@ -41,7 +48,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file, line_no, text)`` for every line of the text files at ``path``.
 
     Each file is read whole and split into numbered lines, which suits daily
-    arrival shards; a single huge dump should be split into shards first.
+    arrival shards; a large dump is read by :func:`load_dump`.
     """
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file"), "value")
@@ -77,9 +84,9 @@ def read_xml(spark: SparkSession, path: str, row_tag: str = "row", schema: T.Str
              mode: str = "FAILFAST") -> DataFrame:
     """Spark's built-in XML reader: one row per ``row_tag`` element, attributes without prefix.
 
-    With ``schema`` every field is read as text and cast with ``try_cast``; a
-    non-NULL value that does not cast becomes NULL in the result. Without a
-    schema the reader infers one (an extra pass over the data).
+    With ``schema`` every field is read as text and then cast. A value that does not
+    fit its type fails the job under ``FAILFAST`` and becomes NULL in the other modes.
+    Without a schema the reader infers one (an extra pass over the data).
     """
     reader = (spark.read.format("xml").option("rowTag", row_tag).option("mode", mode)
               .option("attributePrefix", "").option("ignoreSurroundingSpaces", "false"))
@@ -87,16 +94,38 @@ def read_xml(spark: SparkSession, path: str, row_tag: str = "row", schema: T.Str
         return reader.load(path)
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = reader.schema(as_text).load(path)
-    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields}
+    if mode.upper() == "FAILFAST":
+        for f in schema.fields:
+            wrong = F.raise_error(F.concat(F.lit(f"{f.name} cannot be "), F.col(f.name))).cast(f.dataType)
+            typed[f.name] = F.when(F.col(f.name).isNull() | typed[f.name].isNotNull(), typed[f.name]).otherwise(wrong)
+    return raw.select(*[c.alias(name) for name, c in typed.items()])
+
+
+def load_dump(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of a posts or tags dump of any size, with its declared schema.
+
+    A dump has one ``<row .../>`` per line inside a root element whose tags stand on lines of their own.
+    The file is split like any text file, so a single large dump is read by many tasks. A malformed row,
+    a value that does not fit its column or any other line fails the job that reads the rows, without
+    an extra pass. A dump whose root element is not closed (a file cut short) is refused at once.
+    """
+    lines = spark.read.text(path)
+    text = F.col("value")
+    opened, closed = lines.agg(F.count_if(text.rlike(ROOT_START)), F.count_if(text.rlike(ROOT_END))).first()
+    if opened != closed or not opened:
+        raise ValueError(f"{path}: {opened} root elements begin and {closed} end")
+    around = text.rlike(ROOT_START) | text.rlike(ROOT_END) | text.rlike(r"^\s*(<\?xml [^<>]*\?>)?\s*\z")
+    rows = lines.where(_required(X.is_row_line(text), around, text)).select(
+        F.lit(path).alias("file"), F.lit(None).cast("bigint").alias("line_no"), text.alias("text"))
+    parsed = X.parse_row_lines(rows, [(f.name, f.dataType) for f in schema.fields], dedupe=False)
+    return conform(parsed.where(_required(F.col(X.CORRUPT).isNull(), F.lit(False), F.col(X.CORRUPT))), schema)
 
 
-def load_dump(spark: SparkSession, path: str, schema: T.StructType, one_row_per_line: bool = True,
-              mode: str = "FAILFAST") -> DataFrame:
-    """Load a posts or tags dump with its declared schema."""
-    if one_row_per_line:
-        rows = read_row_lines(spark, path, mode, [(f.name, f.dataType) for f in schema.fields])
-        return conform(rows, schema) if mode != "PERMISSIVE" else rows
-    return read_xml(spark, path, "row", schema, mode)
+def _required(kept: Column, skipped: Column, text: Column) -> Column:
+    """A filter that keeps and skips rows as told and fails on all others, naming their text."""
+    problem = F.raise_error(F.concat(F.lit("malformed line in the dump: "), F.substring(text, 1, 200)))
+    return F.when(kept, True).when(skipped, False).otherwise(problem.cast("boolean"))
 
 
 def write_row_lines(df: DataFrame, path: str, root_tag: str = "posts") -> None:
@@ -104,7 +133,7 @@ def write_row_lines(df: DataFrame, path: str, root_tag: str = "posts") -> None:
 
     Attributes appear in column order, NULL columns are left out, timestamps are
     written as ``yyyy-MM-ddTHH:mm:ss.SSS`` and text is escaped (``& < > "`` and
-    line breaks), so :func:`read_row_lines` reads the rows back unchanged.
+    line breaks), so :func:`load_dump` reads the rows back unchanged.
     """
     def escaped(c: str, t: T.DataType) -> F.Column:
         v = F.col(c)

@@ -44,3 +44,39 @@ def test_malformed_modes(spark, tmp_path):
     permissive = XF.read_row_lines(spark, str(path), "PERMISSIVE").orderBy("line_no").collect()
     assert [r["Id"] for r in permissive] == [1, None, 3] and permissive[1]["corrupt_record"].strip().startswith("<row Id=\"2\"")
     assert [r["Id"] for r in XF.read_row_lines(spark, str(path), "DROPMALFORMED").orderBy("line_no").collect()] == [1, 3]
+
+
+def _dump(folder, *lines: str) -> str:
+    """A made-up dump file of tags."""
+    (folder / "Tags.xml").write_text("\n".join(['<?xml version="1.0" encoding="utf-8"?>', "<tags>", *lines]))
+    return str(folder / "Tags.xml")
+
+
+def test_one_dump_file_is_read_in_many_parts(spark, tmp_path):
+    path = _dump(tmp_path, *(f'  <row Id="{i}" TagName="name-{i}" Count="3" />' for i in range(20_000)), "</tags>")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        rows = XF.load_dump(spark, path, schemas.TAGS_SCHEMA)
+        assert rows.rdd.getNumPartitions() > 5
+        assert rows.agg(F.count_distinct("Id"), F.sum("Count")).first()[:] == (20_000, 60_000)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("line", ['<row Id="1" Count="abc" />', '<row Id="1" TagName="a & b" />', "stray text", '<row Id="1"'])
+def test_a_malformed_dump_fails(spark, tmp_path, line):
+    with pytest.raises(Exception, match="malformed line"):
+        XF.load_dump(spark, _dump(tmp_path, line, "</tags>"), schemas.TAGS_SCHEMA).count()
+
+
+def test_a_dump_cut_short_fails(spark, tmp_path):
+    with pytest.raises(ValueError, match="1 root elements begin and 0 end"):
+        XF.load_dump(spark, _dump(tmp_path, '<row Id="1" />'), schemas.TAGS_SCHEMA)
+
+
+def test_the_builtin_reader_fails_on_a_value_of_the_wrong_type(spark, tmp_path):
+    path = _dump(tmp_path, '<row Id="1" Count="abc" />', "</tags>")
+    with pytest.raises(Exception, match="Count cannot be abc"):
+        XF.read_xml(spark, path, "row", schemas.TAGS_SCHEMA).collect()
+    assert XF.read_xml(spark, path, "row", schemas.TAGS_SCHEMA, "PERMISSIVE").first()["Count"] is None
