@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.tags import has_tag, is_plain, match_key, token_names
-from quarry.operators.joins import broadcast_if_small
 
 
 def post_tokens(posts: DataFrame, id_col: str = "Id", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -29,7 +28,7 @@ def tag_bridge(posts: DataFrame, tags: DataFrame) -> DataFrame:
         match_key(F.col("TagName")).alias("token"),
         is_plain(F.col("TagName")).alias("_plain"),
     )
-    joined = tokens.join(broadcast_if_small(named), "token")
+    joined = tokens.join(named, "token")
     matched = joined.where(F.col("_plain") | has_tag(F.col("Tags"), F.col("TagName")))
     return matched.select(F.col("Id").alias("PostId"), "TagId", "TagName")
 
@@ -46,4 +45,4 @@ def post_tag_names(posts: DataFrame, tags: DataFrame, keep: tuple[str, ...] = ()
     many tags rows hold it.
     """
     tokens = post_tokens(posts, "Id", keep=keep).withColumnRenamed("token", "TagName")
-    return tokens.join(broadcast_if_small(known_names(tags)), "TagName", "left_semi").select("Id", "TagName", *keep)
+    return tokens.join(known_names(tags), "TagName", "left_semi").select("Id", "TagName", *keep)

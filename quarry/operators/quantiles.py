@@ -1,78 +1,60 @@
-"""Exact order statistics per group that stay bounded for very large groups.
+"""Exact order statistics per group, without ever holding a whole group in one task.
 
-Small groups use Spark's exact aggregates (``median`` interpolates the two middle
-values of an even count; ``percentile_disc`` returns the smallest value whose
-cumulative share reaches q). Those keep a value-to-count map per group, merged in
-one task, which is unsafe when one group (a tag on a third of all questions) has
-millions of distinct values. When the largest group exceeds ``SMALL_GROUP_ROWS``
-the exact value is found by refinement instead:
-
-1. ``percentile_approx`` with accuracy ``A`` gives values ``lo`` and ``hi`` at
-   ``q - d`` and ``q + d`` (``d = 3 / A``); its rank error is at most ``n / A``, so
-   the wanted rank lies between them;
-2. a partial aggregate counts each group's values below ``lo``;
-3. only the values in ``[lo, hi]`` (about ``2 d n`` per group) are ranked with a
-   window, and the wanted rank is picked from them.
+Equal values are counted first, so repeats cost nothing further. Each group's range of values is cut
+into chunks of about equal relative width; the running totals of the chunks tell which one holds the
+wanted rank, and only the distinct values of that chunk are put in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
-
-#: Largest group, in rows, left to Spark's exact per-group aggregates.
-SMALL_GROUP_ROWS = 1_000_000
-ACCURACY = 10_000
-
-
-def _largest_group(df: DataFrame, group: Sequence[str]) -> int:
-    largest = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(largest or 0)
-
-
-def _ranked_values(df: DataFrame, group: Sequence[str], value: str, q: float,
-                   ranks: dict[str, Column], accuracy: int) -> DataFrame:
-    """``(*group, n, <alias>...)``: the value at each rank expression (a function of ``n``), exactly."""
-    base = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    d = 3.0 / accuracy
-    lo_q, hi_q = max(q - d, 0.0), min(q + d, 1.0)
-    stats = base.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.percentile_approx("_v", [max(lo_q, 1e-12), min(hi_q, 1.0)], accuracy).alias("_b"))
-    bounds = stats.select(*group, "n",
-                          (F.col("_min") if lo_q == 0.0 else F.col("_b")[0]).alias("_lo"),
-                          (F.col("_max") if hi_q == 1.0 else F.col("_b")[1]).alias("_hi"))
-    bounds = bounds.withColumns({alias: expr for alias, expr in ranks.items()})
-    joined = base.join(broadcast_if_small(bounds), list(group))
-    below = joined.groupBy(*group).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    band = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    w = Window.partitionBy(*group).orderBy("_v")
-    placed = band.join(below, list(group)).withColumn("_rank", F.col("_below") + F.row_number().over(w))
-    picks = [F.max(F.when(F.col("_rank") == F.col(alias), F.col("_v"))).alias(alias) for alias in ranks]
-    return placed.groupBy(*group).agg(F.first("n").alias("n"), *picks)
-
-
-def exact_median(df: DataFrame, group: Sequence[str], value: str, alias: str,
-                 small_group_rows: int = SMALL_GROUP_ROWS, accuracy: int = ACCURACY) -> DataFrame:
-    """``(*group, alias)``: the median of ``value`` (mean of the two middle values for even counts)."""
-    if _largest_group(df, group) <= small_group_rows:
-        return df.groupBy(*group).agg(F.median(F.col(value).cast("double")).alias(alias))
+#: Chunks per factor of e between the least and the greatest value.
+CHUNKS = 256
+#: More than the size of any double's logarithm, so that chunk numbers grow with the value.
+_LARGEST_LOG = 1000
+
+
+def _chunk(value: Column) -> Column:
+    """A number that never falls as ``value`` grows; NULL comes first."""
+    size = F.floor(F.least(F.ln(F.abs(value)), F.lit(float(_LARGEST_LOG))) * CHUNKS) + _LARGEST_LOG * CHUNKS
+    return F.when(value.isNull(), -3 * _LARGEST_LOG * CHUNKS).when(value == 0, 0).when(value < 0, -size).otherwise(size)
+
+
+def _at_ranks(df: DataFrame, group: Sequence[str], value: Column, ranks: dict[str, Column]) -> DataFrame:
+    """``(*group, <alias>...)``: the value at each 1-based rank, an expression of the group's number of values ``n``."""
+    counts = (df.select(F.struct(*group).alias("_group"), value.alias("_v")).groupBy("_group", "_v")
+              .agg(F.count("_v").alias("_n")).withColumn("_chunk", _chunk(F.col("_v").cast("double"))))
+    whole = Window.partitionBy("_group")
+    chunks = counts.groupBy("_group", "_chunk").agg(F.sum("_n").alias("_size")).select(
+        "_group", "_chunk", F.sum("_size").over(whole.orderBy("_chunk")).alias("_end"), "_size",
+        F.sum("_size").over(whole).alias("n"))
+    chunks = chunks.select("*", *[rank.cast("bigint").alias(alias) for alias, rank in ranks.items()])
+    wanted = F.col("n") == 0
+    for alias in ranks:
+        wanted = wanted | F.col(alias).between(F.col("_end") - F.col("_size") + 1, F.col("_end"))
+    place = F.sum("_n").over(Window.partitionBy("_group", "_chunk").orderBy("_v")) + F.col("_end") - F.col("_size")
+    placed = counts.join(chunks.where(wanted), ["_group", "_chunk"]).withColumn("_place", place)
+    picks = [F.max(F.when(F.col(alias).between(F.col("_place") - F.col("_n") + 1, F.col("_place")), F.col("_v"))).alias(alias)
+             for alias in ranks]
+    return placed.groupBy("_group").agg(*picks).select("_group.*", *ranks)
+
+
+def exact_median(df: DataFrame, group: Sequence[str], value: str, alias: str) -> DataFrame:
+    """``(*group, alias)``: the median of ``value`` (mean of the two middle values for even counts).
+
+    NULL values do not count; a group without others has a NULL median.
+    """
     n = F.col("n")
-    ranks = {"_k1": F.floor((n + 1) / 2), "_k2": F.floor(n / 2) + 1}
-    got = _ranked_values(df, group, value, 0.5, ranks, accuracy)
-    return got.select(*group, ((F.col("_k1") + F.col("_k2")) / 2).alias(alias))
+    middle = _at_ranks(df, group, F.col(value).cast("double"), {"_low": F.floor((n + 1) / 2), "_high": F.floor(n / 2) + 1})
+    return middle.select(*group, ((F.col("_low") + F.col("_high")) / 2).alias(alias))
 
 
-def lower_quantile(df: DataFrame, group: Sequence[str], value: str, q: float, alias: str,
-                   small_group_rows: int = SMALL_GROUP_ROWS, accuracy: int = ACCURACY) -> DataFrame:
+def lower_quantile(df: DataFrame, group: Sequence[str], value: str, q: float, alias: str) -> DataFrame:
     """``(*group, alias)``: the smallest ``value`` with at least ``q`` of the group at or below it."""
-    if _largest_group(df, group) <= small_group_rows:
-        expr = F.expr(f"percentile_disc({float(q)!r}) WITHIN GROUP (ORDER BY `{value}`)")
-        return df.groupBy(*group).agg(expr.alias(alias))
-    k = F.greatest(F.ceil(F.lit(float(q)) * F.col("n") - F.lit(1e-9)), F.lit(1))
-    got = _ranked_values(df, group, value, q, {"_k": k}, accuracy)
-    return got.select(*group, F.col("_k").alias(alias))
+    rank = F.greatest(F.ceil(F.lit(Decimal(str(q))) * F.col("n")).cast("bigint"), F.lit(1))
+    return _at_ranks(df, group, F.col(value), {"_at": rank}).select(*group, F.col("_at").alias(alias))

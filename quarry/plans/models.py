@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.tags import token_names
 from quarry.functions.text import plain_text, word_set
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.similarity import similar_pairs
 from quarry.plans.common import question_names, questions
 
@@ -138,7 +137,7 @@ def tag_recommender(reduced: DataFrame, tags: DataFrame, k: int = 3, title_boost
         "word", "TagName", (F.col("cwt") / F.col("cw") * F.col("idf")).alias("v"))
     by_words = _words(held).join(votes, "word").groupBy("Id", "TagName").agg(F.sum("v").alias("score"))
     known = tag_freq.select("TagName")
-    by_title = _title_tokens(held).join(broadcast_if_small(known), "TagName", "left_semi").select(
+    by_title = _title_tokens(held).join(known, "TagName", "left_semi").select(
         "Id", "TagName", F.lit(title_boost).alias("score"))
     top = [(r["TagName"], r["ct"]) for r in tag_freq.orderBy(F.col("ct").desc(), F.col("TagName")).limit(k).collect()]
     fallback = F.array(*[F.struct(F.lit(n).alias("TagName"), F.lit(-1.0 / c).alias("score")) for n, c in top])
@@ -170,7 +169,7 @@ def question_topic_clusters(reduced: DataFrame, k: int = 20, top_terms: int = 8,
     terms = lift.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top_terms).groupBy("topic").agg(
         F.array_sort(F.collect_list(F.struct("_r", "term"))).alias("_t"))
     terms = terms.select("topic", F.transform("_t", lambda x: x["term"]).alias("topic_terms"))
-    return assigned.join(broadcast_if_small(terms), "topic", "left").select("Id", "topic", "topic_terms")
+    return assigned.join(terms, "topic", "left").select("Id", "topic", "topic_terms")
 
 
 def near_duplicate_questions(reduced: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import link_hosts, plain_text, word_count, word_set
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.quantiles import exact_median, lower_quantile
 from quarry.operators.sequences import running_in_group
 from quarry.plans.common import answers, month_start, questions, seconds_between, with_reduced

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry import schemas
-from quarry.operators.joins import broadcast_if_small
 from quarry.plans.common import REDUCED_POSTS_SQL
 from quarry.operators.quality import (Check, failed, has_completeness, has_size, is_complete, is_contained_in,
                                       is_non_negative, is_unique, run_check, unique_counts)
@@ -197,7 +196,7 @@ def allowed_values_share(posts: DataFrame) -> DataFrame:
 def _repeated_key_rows(df: DataFrame, key: list[str]) -> DataFrame:
     """Rows whose key occurs on two or more rows (identical repeats share their key)."""
     repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
-    return df.join(broadcast_if_small(repeated), key, "left_semi")
+    return df.join(repeated, key, "left_semi")
 
 
 def _full_row_groups(df: DataFrame) -> DataFrame:

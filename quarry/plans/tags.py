@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.tags import WELL_FORMED_PATTERN, has_tag, token_list, token_names
 from quarry.operators.bridge import known_names, post_tokens, tag_bridge
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.quantiles import exact_median, lower_quantile
 from quarry.plans.common import (answers, month_start, question_names, questions, ratio,
                                  seconds_between, with_reduced)
@@ -67,7 +66,7 @@ def posts_with_tags(reduced: DataFrame, tags: DataFrame, bridge: DataFrame) -> D
     """One row per bridge row with the post's and the tags row's descriptive columns."""
     post_cols = reduced.select(F.col("Id").alias("PostId"), "PostTypeId", "CreationDate", "Score", "Title", "OwnerUserId")
     tag_cols = tags.select(F.col("Id").alias("TagId"), "Count", "ExcerptPostId", "WikiPostId")
-    joined = bridge.join(post_cols, "PostId").join(broadcast_if_small(tag_cols), "TagId")
+    joined = bridge.join(post_cols, "PostId").join(tag_cols, "TagId")
     return joined.select("PostId", "TagId", "TagName", "PostTypeId", "CreationDate", "Score", "Title",
                          "OwnerUserId", "Count", "ExcerptPostId", "WikiPostId")
 
@@ -104,7 +103,7 @@ def tag_cooccurrence(reduced: DataFrame, tags: DataFrame) -> DataFrame:
     names = question_names(reduced, tags)
     per_name = names.groupBy("TagName").agg(F.count(F.lit(1)).alias("n"))
     pairs = name_pairs(names).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("questions"))
-    small = broadcast_if_small(per_name)
+    small = per_name
     pa = small.select(F.col("TagName").alias("tag_a"), F.col("n").alias("na"))
     pb = small.select(F.col("TagName").alias("tag_b"), F.col("n").alias("nb"))
     out = pairs.join(pa, "tag_a").join(pb, "tag_b")
@@ -128,7 +127,7 @@ def tag_monthly_trend(reduced: DataFrame, tags: DataFrame) -> DataFrame:
     totals = qs.groupBy("month").agg(F.count(F.lit(1)).alias("total"))
     named = question_names(reduced, tags, keep=("CreationDate",)).withColumn("month", month_start(F.col("CreationDate")))
     counts = named.groupBy("TagName", "month").agg(F.count(F.lit(1)).alias("questions"))
-    out = counts.join(broadcast_if_small(totals), "month")
+    out = counts.join(totals, "month")
     return out.select("TagName", "month", "questions", (F.col("questions") / F.col("total")).alias("share"))
 
 
@@ -344,10 +343,10 @@ def unknown_tag_names(reduced: DataFrame, tags: DataFrame) -> DataFrame:
     """Token names no tags row holds, with the posts using them and a case-insensitive match."""
     names = known_names(tags)
     tokens = post_tokens(reduced, "Id").withColumnRenamed("token", "name")
-    unknown = tokens.join(broadcast_if_small(names.withColumnRenamed("TagName", "name")), "name", "left_anti")
+    unknown = tokens.join(names.withColumnRenamed("TagName", "name"), "name", "left_anti")
     counts = unknown.groupBy("name").agg(F.count(F.lit(1)).alias("posts"))
     folded = names.groupBy(F.lower("TagName").alias("_fold")).agg(F.min("TagName").alias("case_match"))
-    out = counts.withColumn("_fold", F.lower("name")).join(broadcast_if_small(folded), "_fold", "left")
+    out = counts.withColumn("_fold", F.lower("name")).join(folded, "_fold", "left")
     return out.select("name", "posts", "case_match")
 
 
@@ -443,7 +442,7 @@ def malformed_tag_lists(reduced: DataFrame, tags: DataFrame) -> DataFrame:
     qs = questions(reduced).select("Id", "Tags")
     toks = token_list(F.col("Tags"))
     unknown_ids = post_tokens(qs, "Id").withColumnRenamed("token", "TagName").join(
-        broadcast_if_small(known_names(tags)), "TagName", "left_anti").select("Id").distinct() \
+        known_names(tags), "TagName", "left_anti").select("Id").distinct() \
         .withColumn("_unknown", F.lit(True))
     flagged = qs.join(unknown_ids, "Id", "left")
     problem = (F.when(F.col("Tags").isNull(), "null")

@@ -37,3 +37,17 @@ def test_tag_bridge_is_a_hash_join(spark, sf001):
 def test_sql_style_jobs_run_without_python(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "MapInPandas" not in plan
+
+
+@pytest.mark.parametrize("name", [
+    "first_answer_latency_by_tag", "key_violations", "tag_cooccurrence", "score_summary_by_tag", "exact_duplicate_rows",
+    "duplicate_post_versions", "table_row_counts", "tag_monthly_trend", "closed_rate_by_month", "edit_lag_stats",
+    "body_length_by_type", "posts_with_tags"])
+def test_building_a_query_reads_no_rows(spark, sf001, name):
+    group = f"building {name}"
+    spark.sparkContext.setJobGroup(group, group)
+    getattr(jobs, name)(spark, sf001)
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Spark starts one small job to read each table's schema: posts, tags and, for the row counts, the arrivals.
+    assert len(started) <= (3 if name == "table_row_counts" else 2)

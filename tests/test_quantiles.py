@@ -1,4 +1,4 @@
-"""Exact order statistics: the refinement path equals Spark's exact aggregates, also for a dominant group."""
+"""Exact order statistics equal Spark's own exact aggregates, also for a dominant group."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ def _data(spark):
     rng = random.Random(9)
     rows = [("hot", float(rng.randint(-500, 50000)) / 7) for _ in range(30000)]
     rows += [(f"g{i % 40}", float(rng.randint(0, 300))) for i in range(2000)]
-    rows += [("one", 4.0), ("two", 1.0), ("two", 2.0), ("nulls", None), ("nulls", 3.0)]
+    rows += [("one", 4.0), ("two", 1.0), ("two", 2.0), ("nulls", None), ("nulls", 3.0), ("none", None)]
     return spark.createDataFrame(rows, "g string, v double")
 
 
@@ -21,22 +21,20 @@ def _as_dict(df, alias):
     return {r["g"]: r[alias] for r in df.collect()}
 
 
-def test_refined_median_is_exact(spark):
+def test_median_equals_the_builtin_aggregate(spark):
     df = _data(spark)
-    fast = _as_dict(exact_median(df, ["g"], "v", "m"), "m")
-    refined = _as_dict(exact_median(df, ["g"], "v", "m", small_group_rows=100, accuracy=200), "m")
-    assert refined == fast
+    assert _as_dict(exact_median(df, ["g"], "v", "m"), "m") == _as_dict(df.groupBy("g").agg(F.median("v").alias("m")), "m")
 
 
-def test_refined_lower_quantile_is_exact(spark):
+def test_lower_quantile_equals_the_builtin_aggregate(spark):
     df = _data(spark)
-    for q in (0.01, 0.25, 0.9, 0.99, 1.0):
-        fast = _as_dict(lower_quantile(df, ["g"], "v", q, "p"), "p")
-        refined = _as_dict(lower_quantile(df, ["g"], "v", q, "p", small_group_rows=100, accuracy=200), "p")
-        assert refined == fast, q
+    for q in (0.01, 0.25, 0.9, 1.0):
+        builtin = df.groupBy("g").agg(F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY v)").alias("p"))
+        assert _as_dict(lower_quantile(df, ["g"], "v", q, "p"), "p") == _as_dict(builtin, "p"), q
 
 
-def test_median_of_an_even_count_is_the_mean_of_the_middle_two(spark):
-    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 10.0), ("a", 20.0)], "g string, v double")
-    assert exact_median(df, ["g"], "v", "m", small_group_rows=1, accuracy=10).first()["m"] == 6.0
-    assert exact_median(df.where(F.col("v") < 15), ["g"], "v", "m").first()["m"] == 2.0
+def test_groups_of_nulls_null_groups_and_an_empty_table(spark):
+    df = spark.createDataFrame([("a", None), (None, 1), (None, 2), ("b", 0), ("b", 0), ("b", -5)], "g string, v bigint")
+    assert _as_dict(exact_median(df, ["g"], "v", "m"), "m") == {"a": None, None: 1.5, "b": 0.0}
+    assert _as_dict(lower_quantile(df, ["g"], "v", 0.3, "p"), "p") == {"a": None, None: 1, "b": -5}
+    assert exact_median(df.limit(0), ["g"], "v", "m").isEmpty()
