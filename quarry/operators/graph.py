@@ -28,7 +28,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     Each round a node passes ``damping`` of its rank along its out-edges in
     proportion to their weight; the rank of nodes without out-edges is spread
     evenly over all nodes; every node also receives ``(1 - damping) / n``. Ranks
-    sum to 1. Rounds stop when the L1 change falls below ``tol``.
+    sum to 1. Rounds stop when the L1 change falls below ``tol``;
+    ranks that still change after ``max_rounds`` raise an error.
     Returns ``(node, pagerank)``.
     """
     spark = nodes.sparkSession
@@ -55,8 +56,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks = new.drop("_old")
         dangling = stats["dm"]
         if stats["delta"] < tol:
-            break
-    return ranks.select("node", F.col("rank").alias("pagerank"))
+            return ranks.select("node", F.col("rank").alias("pagerank"))
+    raise RuntimeError(f"ranks still change by {stats['delta']} after {max_rounds} rounds")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
