@@ -404,6 +404,14 @@ def warehouse_adhoc_query(spark: SparkSession, data_dir: str, statement: str = A
     return spark.sql(statement)
 
 
+def thread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions with their answers as JSON documents, one per line, in a new folder; returned as read back."""
+    documents = P.thread_documents(_inputs(spark, data_dir)[1])
+    path = f"{warehouse_for(spark, data_dir).run_dir}/thread_documents"
+    documents.write.json(path)
+    return spark.read.schema(documents.schema).json(path)
+
+
 # --------------------------------------------------------------------------- graphs, sketches, samples
 
 def tag_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:

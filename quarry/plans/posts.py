@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import link_hosts, plain_text, word_count, word_set
+from quarry.functions.tags import token_names
 from quarry.operators.quantiles import exact_median, lower_quantile
 from quarry.operators.sequences import running_in_group
 from quarry.plans.common import answers, month_start, questions, seconds_between, with_reduced
@@ -326,3 +327,16 @@ def title_term_frequency(reduced: DataFrame, min_titles: int = 5) -> DataFrame:
     w = Window.partitionBy("year").orderBy(F.col("titles").desc(), F.col("term"))
     return counts.select("year", "term", "titles", F.row_number().over(w).cast("int").alias("rank"))
 
+
+
+def thread_documents(reduced: DataFrame) -> DataFrame:
+    """One document per question, with its tag names and its answers: the accepted one first, then by score."""
+    a = answers(reduced).select(F.col("ParentId").alias("question"), F.struct("Id", "Score", "Body").alias("answer"))
+    qs = questions(reduced).select("Id", "Title", "Body", F.coalesce(token_names(F.col("Tags")), F.array()).alias("tags"), "AcceptedAnswerId")
+    accepted = F.coalesce(F.col("answer.Id") == F.col("AcceptedAnswerId"), F.lit(False))
+    ranked = F.struct((~accepted).alias("later"), F.col("answer.Score").isNull().alias("unscored"), (-F.col("answer.Score")).alias("order"),
+                      F.col("answer.Id").alias("Id"), "answer.Score", accepted.alias("accepted"), "answer.Body")
+    # Only answers of present questions are gathered; bodies of questions stay out of the grouping.
+    lists = a.join(qs.select(F.col("Id").alias("question"), "AcceptedAnswerId"), "question").groupBy(F.col("question").alias("Id")).agg(
+        F.transform(F.sort_array(F.collect_list(ranked)), lambda x: F.struct(x["Id"].alias("Id"), x["Score"].alias("Score"), x["accepted"].alias("accepted"), x["Body"].alias("Body"))).alias("answers"))
+    return qs.drop("AcceptedAnswerId").join(lists, "Id", "left").withColumn("answers", F.coalesce("answers", F.array()))
