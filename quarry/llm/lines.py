@@ -7,62 +7,62 @@ from pyspark.sql import functions as F
 
 from quarry.llm.tables import stored
 
-#: One line in so many ends a chunk.
-CHUNK_LINES = 3
-
 
 def _with(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however often later expressions use it."""
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def with_chunks(texts: DataFrame) -> DataFrame:
-    """Add ``chunks``: the lines of ``text``, cut where only the lines around a bound decide.
+def with_lines(texts: DataFrame) -> DataFrame:
+    return _with(texts, "lines", F.split("text", "\n", -1))
+
+
+def line_pairs(texts: DataFrame) -> DataFrame:
+    """Add ``lines`` and ``pairs``: the places ``at`` and ``to`` of each line with words and the next such line.
 
-    A rolling hash over the hashes of two neighbouring lines tells whether a chunk ends after them,
-    so lines added or removed before a passage shift no bound inside it. Each chunk has its number
-    of lines ``n`` and its ``text``.
+    Every line but the last begins a pair, so pairs cover a passage of two or more lines to its ends,
+    wherever it stands.
     """
-    texts = _with(texts, "lines", F.split("text", "\n", -1))
-    texts = _with(texts, "hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    size = F.size("lines")
-    rolled = F.zip_with(F.slice("hashes", 1, size - 1), F.slice("hashes", 2, size), lambda a, b: F.xxhash64(a, b))
-    ends = F.filter(F.transform(rolled, lambda h, i: F.when(F.pmod(h, F.lit(CHUNK_LINES)) == 0, i + 2)), lambda i: i < size)
-    texts = _with(texts, "ends", F.concat(F.array(F.lit(0)), ends, F.array(size)))
-    chunk = lambda a, b: F.struct((b - a).alias("n"), F.array_join(F.slice("lines", a + 1, b - a), "\n").alias("text"))
-    chunks = F.zip_with(F.slice("ends", 1, F.size("ends") - 1), F.slice("ends", 2, F.size("ends")), chunk)
-    return _with(texts, "chunks", chunks).drop("lines", "hashes", "ends")
+    written = F.filter(F.transform("lines", lambda line, i: F.when(line.rlike(r"\S"), i)), lambda i: i.isNotNull())
+    texts = _with(with_lines(texts), "written", written)
+    n = F.greatest(F.size("written") - 1, F.lit(0))
+    pair = lambda at, to: F.struct(at.alias("at"), to.alias("to"))
+    return _with(texts, "pairs", F.zip_with(F.slice("written", 1, n), F.slice("written", 2, n), pair)).drop("written")
+
+
+def _passage(pair: Column) -> Column:
+    """The text from the first line of a pair to its second; NULL where the text has no such lines."""
+    return F.when(pair["to"] < F.size("lines"), F.array_join(F.slice("lines", pair["at"] + 1, pair["to"] - pair["at"] + 1), "\n"))
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Remove every chunk of two or more lines that also occurs earlier in the corpus.
+    """Remove every passage of two or more lines that also occurs earlier in the corpus.
 
     ``docs`` has ``doc_id``, ``text`` and any other columns. The occurrence with the least ``doc_id``, and
-    there the first, stays; single lines and blank chunks stay too. Chunks are first matched by hash;
-    their bytes are compared before anything is removed. Returns per row ``doc_id``, ``text`` (what is left),
-    ``n_lines``, ``n_removed`` (lines) and ``others``, a struct of the other columns. NULL texts stay NULL with
-    no lines; a row without ``doc_id`` stays whole; rows that share a ``doc_id`` lose the same chunks.
+    there the first, stays, and so does the first occurrence of every line. Lines that are repeated alone stay
+    too; blank lines go only from between two lines that go. Passages are found as overlapping pairs of lines,
+    first matched by hash; their bytes are compared before anything is removed. Returns per row ``doc_id``,
+    ``text`` (what is left), ``n_lines``, ``n_removed`` (lines) and ``others``, a struct of the other columns.
+    NULL texts stay NULL with no lines; a row without ``doc_id`` stays whole; rows that share a ``doc_id`` lose
+    the same lines.
     """
     others = [F.lit(None).cast("boolean").alias("none"), *(F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text"))]
     texts = docs.select("doc_id", "text", F.struct(*others).alias("others"))
-    named = texts.where("text is not null and doc_id is not null")
-    hashes = with_chunks(named.select("doc_id", "text")).select("doc_id", F.posexplode(F.transform("chunks", lambda c: F.when(
-        (c["n"] > 1) & c["text"].rlike(r"\S"), F.xxhash64(c["text"])))).alias("at", "hash")).where("hash is not null")
-    hashes = stored(hashes, "chunks")
+    # The lists of documents grow with the corpus, so texts are spread by id and the lists never sent to every task.
+    named = texts.where("text is not null and doc_id is not null").select("doc_id", "text")
+    hashes = stored(line_pairs(named).select("doc_id", F.inline(F.transform("pairs", lambda pair: F.struct(
+        pair.alias("pair"), F.xxhash64(_passage(pair)).alias("hash"))))), "pairs")
     repeated = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    places = stored(hashes.join(repeated, "hash").groupBy("doc_id").agg(F.collect_set("at").alias("places")), "places")
-    found = stored(with_chunks(named.select("doc_id", "text").join(places, "doc_id"))
-                   .select("doc_id", "chunks", F.explode("places").alias("at"))
-                   .select("doc_id", "at", F.get("chunks", "at")["text"].alias("chunk")), "repeated")
-    first = found.groupBy("chunk").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    removed = stored(found.join(first, "chunk").where(F.struct("doc_id", "at") != F.col("first"))
-                     .groupBy("doc_id").agg(F.collect_set("at").alias("removed")), "removed")
-    cut = texts.join(removed, "doc_id", "left").withColumnRenamed("text", "whole")
-    cut = with_chunks(cut.withColumn("text", F.when(F.col("removed").isNotNull(), F.col("whole"))))
-    cut = _with(cut, "left", F.transform(F.array_except(F.sequence(F.lit(0), F.size("chunks") - 1), "removed"),
-                                         lambda i: F.get("chunks", i)))
-    count = lambda chunks: F.aggregate(chunks, F.lit(0), lambda n, c: n + c["n"])
-    return cut.select(
-        "doc_id", F.coalesce(F.array_join(F.transform("left", lambda c: c["text"]), "\n"), "whole").alias("text"),
-        F.when(F.col("whole").isNull(), 0).otherwise(F.size(F.split("whole", "\n", -1))).cast("bigint").alias("n_lines"),
-        F.coalesce(count("chunks") - count("left"), F.lit(0)).cast("bigint").alias("n_removed"), "others")
+    places = stored(hashes.join(repeated, "hash").groupBy("doc_id").agg(F.collect_set("pair").alias("places")), "places")
+    found = stored(with_lines(named.join(places.hint("merge"), "doc_id")).select("doc_id", F.inline(F.transform("places", lambda pair: F.struct(
+        pair.alias("pair"), _passage(pair).alias("passage"))))), "repeated")
+    first = found.groupBy("passage").agg(F.min(F.struct("doc_id", "pair")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    removed = stored(found.join(first, "passage").where(F.struct("doc_id", "pair") != F.col("first"))
+                     .groupBy("doc_id").agg(F.collect_set("pair").alias("removed")), "removed")
+    cut = with_lines(texts.join(removed.hint("merge"), "doc_id", "left"))
+    gone = F.flatten(F.transform("removed", lambda pair: F.sequence(pair["at"], pair["to"])))
+    cut = _with(cut, "left", F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone))
+    left = F.array_join(F.transform("left", lambda i: F.get("lines", i)), "\n")
+    count = lambda lines: F.coalesce(F.when(F.col("text").isNotNull(), lines), F.lit(0)).cast("bigint")
+    return cut.select("doc_id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(left).alias("text"),
+                      count(F.size("lines")).alias("n_lines"), count(F.size("lines") - F.size("left")).alias("n_removed"), "others")
