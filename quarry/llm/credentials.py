@@ -59,8 +59,7 @@ def find_secrets(text: str, vocabulary: str) -> list[tuple[int, int, int]]:
     known = list(spans)
     for m in CANDIDATE.finditer(text):
         word = m[0]
-        # Words of one case without a digit are left to the language; random strings of this length mix classes.
-        if (word.isalpha() and (word[1:].islower() or word.isupper())) or KNOWN.fullmatch(word):
+        if KNOWN.fullmatch(word):
             continue
         if any(a <= m.start() and m.end() <= b + 2 for a, _, b in known):
             continue

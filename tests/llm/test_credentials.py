@@ -1,6 +1,8 @@
 import hashlib
+import random
+import string
 
-from quarry.llm.credentials import default_vocabulary, secret_report
+from quarry.llm.credentials import default_vocabulary, find_secrets, secret_report
 from tests.llm.made_up import documents, sentences
 
 # All credentials here are made up for the tests.
@@ -25,6 +27,18 @@ def test_known_patterns_and_random_strings(spark):
     assert all(rows[i].spans == "" for i in (4, 5, 6, 8))
 
 
+def test_random_letters_of_one_case():
+    draw = random.Random(5)
+    found = {"lower": 0, "upper": 0, "capitalize": 0}
+    for _ in range(200):
+        key = "".join(draw.choices(string.ascii_lowercase, k=16))
+        for case in found:
+            found[case] += find_secrets(f"use {getattr(key, case)()} here", default_vocabulary()) == [(4, 3, 20)]
+    assert min(found.values()) >= 160, found
+    words = "internationalization characteristically Wissenschaftsgeschichte responsabilidades institutionnellement"
+    assert find_secrets(words, default_vocabulary()) == []
+
+
 def test_repeated_rows_and_empty_table(spark):
     assert secret_report(documents(spark, [(1, ACCESS), (1, ACCESS), (None, ACCESS)]), default_vocabulary()).where("n_access = 1").count() == 3
     assert secret_report(documents(spark, []), default_vocabulary()).count() == 0
