@@ -5,7 +5,9 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +34,10 @@ ASIDE_TAGS = frozenset("head nav header footer aside form button menu dialog".sp
 ASIDE_NAMES = frozenset("ad ads adv advert adverts advertisement sponsored promo banner cookie cookies consent notice notices alert "
                         "menu nav navbar navigation breadcrumb breadcrumbs sidebar header masthead footer comment comments disqus "
                         "share sharing social related newsletter subscribe popup modal".split())
+#: Names that tell of an aside elsewhere on the page, as in "no-sidebar".
+ELSEWHERE = re.compile(r"\b(?:no|with|without|has)-[a-z-]+")
+#: Elements whose text is the main text of a page where they are.
+MARKED = frozenset(("article", "main"))
 #: A text that never changes is part of the template once so many pages of a host agree on it.
 LEAST_PAGES = 10
 SLOT = None
@@ -72,9 +78,44 @@ def text_runs(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
         yield tuple(path), block, page[last:]
 
 
+def tag_of(element: str) -> str:
+    return element.partition(".")[0]
+
+
+@lru_cache(maxsize=10_000)
 def is_aside(element: str) -> bool:
     tag, _, names = element.partition(".")
-    return tag in ASIDE_TAGS or bool(names) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    if tag in ("html", "body"):
+        return False
+    return tag in ASIDE_TAGS or bool(names) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", ELSEWHERE.sub("", names)))
+
+
+def content_runs(page: str) -> list[tuple[tuple[str, ...], int, str]]:
+    """The texts of a page as in ``text_runs``, without those in asides.
+
+    A form, or an element with the name of an aside, is none if it surrounds nearly all text of the page that is
+    in no other aside, unless an article stands outside.
+    """
+    runs = list(text_runs(page))
+    asides = {path: [path[:i + 1] for i, x in enumerate(path) if is_aside(x)] for path in {path for path, _, _ in runs}}
+    sizes: Counter = Counter()
+    for path, _, text in runs:
+        if "a" not in map(tag_of, path):
+            sizes[path] += len(text.strip())
+    held: Counter = Counter()
+    for path, size in sizes.items():
+        for element in asides[path]:
+            held[element] += size
+    around: set[tuple[str, ...]] = set()
+    marked = lambda paths: any(not MARKED.isdisjoint(map(tag_of, path)) for path in paths)
+    for element, size in sorted(held.items(), key=lambda x: (-x[1], len(x[0]))):
+        if tag_of(element[-1]) in ASIDE_TAGS - {"form"} or any(is_aside(x) and element[:i + 1] not in around for i, x in enumerate(element[:-1])):
+            continue
+        inside = [path for path in sizes if sizes[path] and path[:len(element)] == element]
+        outside = [path for path in sizes if sizes[path] and path[:len(element)] != element and around.issuperset(asides[path])]
+        if size > 4 * sum(sizes[path] for path in outside) and (marked(inside) or not marked(outside)):
+            around.add(element)
+    return [run for run in runs if around.issuperset(asides[run[0]])]
 
 
 def page_template(page: str) -> dict[str, list]:
@@ -83,8 +124,8 @@ def page_template(page: str) -> dict[str, list]:
     Texts that repeat a path within a page form a repeated group, whose text is a slot.
     """
     slots: dict[str, list] = {}
-    for path, _, text in text_runs(page):
-        if not (text := text.strip()) or any(map(is_aside, path)):
+    for path, _, text in content_runs(page):
+        if not (text := text.strip()):
             continue
         key = " ".join(x.replace(" ", "_") for x in path)
         if key in slots:
@@ -146,9 +187,9 @@ def extract(page: str, rule: dict | None) -> str:
     main, fixed = tuple(rule["main"].split(" ")) if rule["main"] else (), set(rule["fixed"])
     blocks: dict[int, list[str]] = {}
     changing: set[int] = set()  # a block goes only if all of it belongs to the template
-    for path, block, text in text_runs(page):
+    for path, block, text in content_runs(page):
         names = tuple(x.replace(" ", "_") for x in path)
-        if names[:len(main)] == main and not any(map(is_aside, path)):
+        if names[:len(main)] == main:
             blocks.setdefault(block, []).append(text)
             if not fixed or text.strip() and " ".join(names) not in fixed:
                 changing.add(block)
@@ -164,7 +205,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     have become optional, elements that recur become repeated groups, and texts that differ become
     slots. Each task merges the pages it reads, so a host with a third of all pages sends one small
     wrapper per task. The main text is the container that holds most of the slots' text; menus, headers,
-    footers, notices, adverts, forms and comments are left out by their elements and names.
+    footers, notices, adverts, forms and comments are left out by their elements and names, unless they
+    surround the main text.
 
     Returns per row ``page_id``, ``url``, ``text`` (blocks joined by an empty line) and ``n_chars``.
     NULL and empty pages have an empty text; pages without a URL share one wrapper; repeated rows

@@ -22,6 +22,19 @@ def test_main_text_without_what_surrounds_it(spark):
     assert found[99].text == "Alone\n\nOnly this one\n\nA & B bold €5"
 
 
+def test_elements_around_the_article_are_no_asides(spark):
+    rows, text = [], {}
+    for host, (before, after) in enumerate([('<body class="no-sidebar">', ""), ('<body><div class="content with-sidebar">', "</div>"),
+                                            ("<body><form>", "</form>"), ('<body><div id="banner-page"><form>', "</form></div>")]):
+        for i in range(12):
+            page, text[100 * host + i] = 100 * host + i, f"Title {i}\n\n{sentences(i, 40)}"
+            html = (f'{before}<nav>Menu</nav><div class="sidebar">Side</div><div><h1>Title {i}</h1><p>{sentences(i, 40)}</p>'
+                    f'<form>Name <input></form></div>{after}<div class="comments"><p>Well said, reader {i}</p></div><footer>(c)</footer>')
+            rows.append((page, f"https://h{host}.example/{i}", html, "x", 1))
+    found = {r.page_id: r.text for r in main_texts(pages(spark, rows)).collect()}
+    assert found == text
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, None, None), (2, None, "", None, None), (3, "http://b", "plain text", None, None),
             (3, "http://b", "plain text", None, None), (None, "http://b", "<p>cut off <b", None, None)]
