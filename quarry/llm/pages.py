@@ -146,30 +146,31 @@ def align(wrapper: dict[str, list], other: dict[str, list]) -> dict[str, list]:
     return wrapper
 
 
-def main_element(wrapper: dict[str, list]) -> str:
-    """The path of the innermost container that holds most of the changing text outside links."""
-    sizes: dict[tuple[str, ...], int] = {}
+def main_element(wrapper: dict[str, list], fixed: set[str]) -> str:
+    """The path of the article that holds most of the text, or else of the innermost container that holds all of it.
+
+    Links and the template's ``fixed`` texts do not count.
+    """
+    sizes: Counter = Counter()
     for key, (_, _, size) in wrapper.items():
         path = tuple(key.split(" ")) if key else ()
-        if not any(x.partition(".")[0] == "a" for x in path):
+        if key not in fixed and "a" not in map(tag_of, path):
             for depth in range(len(path) + 1):
-                sizes[path[:depth]] = sizes.get(path[:depth], 0) + size
-    here: tuple[str, ...] = ()
-    while True:
-        inner = [(size, p) for p, size in sizes.items()
-                 if len(p) == len(here) + 1 and p[:-1] == here and p[-1].partition(".")[0] in CONTAINERS]
-        best = max(inner, default=(0, ()))
-        if best[0] < 0.6 * sizes.get(here, 0) or not best[1]:
-            return " ".join(here)
-        here = best[1]
-        if here[-1].partition(".")[0] in ("article", "main"):
-            return " ".join(here)
+                sizes[path[:depth]] += size
+    whole = sizes[()]
+    articles = [(size, -len(path), path) for path, size in sizes.items() if path and tag_of(path[-1]) in MARKED and size >= 0.6 * whole]
+    if articles:
+        return " ".join(max(articles)[2])
+    around = [path for path, size in sizes.items() if size == whole > 0 and all(tag_of(x) in CONTAINERS for x in path)]
+    return " ".join(max(around, key=len, default=()))
 
 
 def rules(wrapper: dict[str, list], pages: int) -> dict:
     """What extraction needs of a wrapper: its main element, and the texts inside that belong to the template."""
-    main = main_element(wrapper)
     fixed = [key for key, (n, text, _) in wrapper.items() if text is not SLOT and n == pages >= LEAST_PAGES]
+    if len(fixed) == len(wrapper):
+        fixed = []
+    main = main_element(wrapper, set(fixed))
     changing = any(text is SLOT and key.startswith(main) for key, (_, text, _) in wrapper.items())
     return {"main": main, "fixed": fixed if changing else []}
 
@@ -204,9 +205,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     The pages of a host are aligned one after the other into a wrapper: elements that only some pages
     have become optional, elements that recur become repeated groups, and texts that differ become
     slots. Each task merges the pages it reads, so a host with a third of all pages sends one small
-    wrapper per task. The main text is the container that holds most of the slots' text; menus, headers,
-    footers, notices, adverts, forms and comments are left out by their elements and names, unless they
-    surround the main text.
+    wrapper per task. The main text is the article or, without one, all that the slots hold;
+    menus, headers, footers, notices, adverts, forms and comments are left out by their elements and names,
+    unless they surround the main text.
 
     Returns per row ``page_id``, ``url``, ``text`` (blocks joined by an empty line) and ``n_chars``.
     NULL and empty pages have an empty text; pages without a URL share one wrapper; repeated rows

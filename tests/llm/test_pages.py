@@ -35,6 +35,16 @@ def test_elements_around_the_article_are_no_asides(spark):
     assert found == text
 
 
+def test_no_part_of_an_article_is_lost_without_its_element(spark):
+    layouts = ["<div><p>{a}</p><table><tr><td>{b}</td></tr></table></div>", "<div><div class=intro>{a}</div><div class=text>{b}</div></div>",
+               "<div><div><div>{b}</div></div></div><section>{a}</section>"]
+    rows = [(100 * host + i, f"https://l{host}.example/{i}", "<body><div><a href=/>Home</a></div>" + layout.format(
+        a=sentences(i, 20), b=sentences(i + 50, 80)), "x", 1) for host, layout in enumerate(layouts) for i in range(12)]
+    for row in main_texts(pages(spark, rows)).collect():
+        i = row.page_id % 100
+        assert sentences(i, 20) in row.text and sentences(i + 50, 80) in row.text, row
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, None, None), (2, None, "", None, None), (3, "http://b", "plain text", None, None),
             (3, "http://b", "plain text", None, None), (None, "http://b", "<p>cut off <b", None, None)]
