@@ -66,7 +66,7 @@ def within(codes: np.ndarray, query: np.ndarray, radius: int, least: int) -> np.
     """Rows of ``codes`` within ``radius`` bits of ``query``, or the ``least`` closest if there are fewer.
 
     Pigeonhole: of two codes at most r bits apart, one of the m substrings differs in at most r // m bits.
-    Each substring's index lists the rows by value, and only values that close to the query's are probed.
+    All substrings are scanned, and only rows with one that close to the query's are compared in full.
     """
     parts = codes.shape[1]
     close = _POPULATION[query] <= radius // parts
