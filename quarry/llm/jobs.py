@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.benchmark_leaks import benchmark_leaks
 from quarry.llm.credentials import default_vocabulary, secret_report
+from quarry.llm.exact_search import highest_products_of_every
 from quarry.llm.lines import drop_repeated_chunks
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import packed_pieces
@@ -19,6 +20,7 @@ from quarry.llm.repeats import repeat_report
 from quarry.llm.token_files import token_file_index
 from quarry.llm.tokens import default_tokenizer
 from quarry.llm.vectors import neighbours_of_every
+from quarry.llm.whitening import whitening_report
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,3 +75,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without passages of several lines that occur earlier in the corpus."""
     return drop_repeated_chunks(table(spark, data_dir, "documents")).drop("others")
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth vector with all others."""
+    return highest_products_of_every(table(spark, data_dir, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's coordinates along the eight largest principal components, scaled to variance 1."""
+    return whitening_report(table(spark, data_dir, "embeddings"))
