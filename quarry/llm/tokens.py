@@ -60,10 +60,11 @@ class WordEncoder(dict):
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
-        if "<|" in text or not unicodedata.is_normalized("NFC", text):
+        lowered = text.replace("Σ", "σ").lower()
+        # Texts are composed before they are lower-cased, so marks that only join a small letter must stay apart.
+        if "<|" in text or not (unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lowered)):
             return self._whole(text)
-        words = text.replace("Σ", "σ").lower().replace("\n", " ").split(" ")
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.__getitem__, lowered.replace("\n", " ").split(" ")))
 
 
 def _packed(ids: list[int]) -> bytes:

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -25,7 +25,9 @@ def encode():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(max_size=60) | st.text("aZé'.,!-_ \n\t0ΣİſK<|>", max_size=40))
+@given(st.text(max_size=60) | st.text("aZé'.,!-_ \n\t0ΣİſK<|>", max_size=40) | st.text("JHTWYAaj \u030c\u0331\u0308\u030a\u0301", max_size=12))
+@example("J\u030c").via("a small letter with this mark is one character, a capital is two")
+@example("H\u0331 T\u0308 W\u030a Y\u030a")
 def test_word_encoder_gives_the_ids_of_whole_texts(text):
     encoder = word_encoder(default_tokenizer())
     whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
