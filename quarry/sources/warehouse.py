@@ -3,20 +3,23 @@
 **Staging** writes ``<root>/staging/<name>`` as Parquet. Jobs stage under their warehouse's
 ``run_dir``, which no other run shares, so jobs that run at once never touch each other's files.
 
-**Warehouse** tables are Parquet folders ``<root>/warehouse/<name>/v=<version>``.
-A new version becomes visible only when a row naming it is written to the
-version log ``<root>/warehouse/_versions``, where each commit has a folder of its
-own and so cannot disturb another one. A reader always sees a table's whole old or whole new contents, and a job
-stopped midway leaves at most an unreferenced folder that the next run ignores.
-Rows are always matched to a table's declared columns **by name**: absent
-nullable columns become NULL and unknown columns are refused. Every registered
-table is also exposed to SQL as a temporary view of the same name.
+**Warehouse** tables are sets of Parquet folders below ``<root>/warehouse/<name>``. A row of the version log
+``<root>/warehouse/_versions`` names the folders that make up a table; the latest row counts. New folders are
+written first and become visible with their log entry, so a reader sees a table's whole old or whole new contents,
+and a job stopped midway leaves at most folders that nothing refers to. One entry may hold several tables, which
+then change at the same moment. Appends and merges name the folders they keep and add their own. Each commit has a
+folder of its own, so tables may be written at once; one table has one writer at a time.
+
+Rows are always matched to a table's declared columns **by name**: absent nullable columns become NULL and
+unknown columns are refused. Every table is also exposed to SQL as a temporary view of the same name.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,15 @@ from pyspark.sql.utils import AnalysisException
 
 from quarry.session import workspace_dir
 
-LOG_SCHEMA = "table_name string, version string, rows bigint, committed_at timestamp_ntz"
+LOG_SCHEMA = "table_name string, version string, committed_at timestamp_ntz, folders array<string>, columns string"
+
+
+@dataclass(frozen=True)
+class Contents:
+    """What a table holds: its columns and the folders of its rows."""
+
+    schema: T.StructType
+    folders: tuple[str, ...]
 
 
 def stage(df: DataFrame, root: str, name: str) -> str:
@@ -67,41 +78,63 @@ class Warehouse:
                 raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
+    def _latest(self) -> dict[str, tuple[str, Contents]]:
+        """Each table's last committed version and its contents (a handful of metadata rows)."""
+        latest = self._log().groupBy("table_name").agg(F.max_by(F.struct("version", "folders", "columns"), "version").alias("v"))
+        return {r["table_name"]: (r["v"]["version"], Contents(T.StructType.fromJson(json.loads(r["v"]["columns"])),
+                                                              tuple(r["v"]["folders"]))) for r in latest.collect()}
+
     def versions(self) -> dict[str, str]:
-        """Current version of every table: the last committed one (a handful of metadata rows)."""
-        latest = self._log().groupBy("table_name").agg(F.max("version").alias("version"))
-        return {r["table_name"]: r["version"] for r in latest.collect()}
+        """Current version of every table."""
+        return {name: version for name, (version, _) in self._latest().items()}
 
     def exists(self, name: str) -> bool:
         return name in self.versions()
 
     def path(self, name: str, version: str) -> str:
+        """The folder that the given version of a table added."""
         return f"{self.root}/{name}/v={version}"
 
     @staticmethod
     def _new_version() -> str:
         return f"{time.time_ns():020d}"
 
-    def _commit(self, name: str, version: str, rows: int) -> None:
-        entry = self.spark.createDataFrame(
-            [(name, version, rows)], "table_name string, version string, rows bigint").withColumn(
-            "committed_at", F.localtimestamp())
-        entry.coalesce(1).write.parquet(f"{self.log_path}/commit-{version}-{uuid.uuid4().hex}")
+    def write(self, name: str, df: DataFrame, *by: str) -> str:
+        """Write rows to a new folder of the table, split by the columns ``by``; it belongs to no version yet."""
+        folder = self.path(name, self._new_version())
+        df.write.mode("errorifexists").parquet(folder, partitionBy=list(by) or None)
+        return folder
+
+    def read(self, contents: Contents) -> DataFrame:
+        if not contents.folders:
+            return self.spark.createDataFrame([], contents.schema)
+        return self.spark.read.schema(contents.schema).parquet(*contents.folders)
+
+    def commit(self, tables: dict[str, Contents], version: str | None = None) -> None:
+        """Make all given contents visible at the same moment."""
+        version = version or self._new_version()
+        rows = [F.struct(F.lit(name).alias("table_name"), F.lit(version).alias("version"), F.localtimestamp().alias("committed_at"),
+                         F.array(*map(F.lit, c.folders)).cast("array<string>").alias("folders"), F.lit(c.schema.json()).alias("columns"))
+                for name, c in tables.items()]
+        entry = self.spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+        entry.write.parquet(f"{self.log_path}/commit-{version}-{uuid.uuid4().hex}")
 
     # ------------------------------------------------------------------ reads
-    def table(self, name: str) -> DataFrame:
-        version = self.versions().get(name)
-        if version is None:
+    def contents(self, name: str) -> Contents:
+        latest = self._latest()
+        if name not in latest:
             raise KeyError(f"no warehouse table {name}")
-        return self.spark.read.parquet(self.path(name, version))
+        return latest[name][1]
+
+    def table(self, name: str) -> DataFrame:
+        return self.read(self.contents(name))
 
     def register_views(self) -> list[str]:
         """Expose every table as a temporary view; returns the names."""
-        names = []
-        for name, version in self.versions().items():
-            self.spark.read.parquet(self.path(name, version)).createOrReplaceTempView(name)
-            names.append(name)
-        return names
+        latest = self._latest()
+        for name, (_, contents) in latest.items():
+            self.read(contents).createOrReplaceTempView(name)
+        return list(latest)
 
     def sql(self, statement: str) -> DataFrame:
         """Run analyst SQL with every warehouse table visible by name."""
@@ -112,11 +145,10 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
         """Make ``df`` (conformed to ``schema`` by name, if given) the table's new contents."""
         data = conform_by_name(df, schema) if schema is not None else df
-        version = self._new_version()
-        path = self.path(name, version)
-        data.write.mode("errorifexists").parquet(path)
-        written = self.spark.read.parquet(path)
-        self._commit(name, version, written.count())
+        folder = self.write(name, data)
+        contents = Contents(data.schema, (folder,))
+        self.commit({name: contents}, folder.rpartition("=")[2])
+        written = self.read(contents)
         written.createOrReplaceTempView(name)
         return written
 
@@ -128,10 +160,54 @@ class Warehouse:
         """``CREATE OR REPLACE TABLE name AS <statement>``: replace ``name`` with the query's rows."""
         return self.replace(name, self.sql(statement))
 
+    def extended(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> Contents:
+        """The table's contents with ``df`` written behind them, for :meth:`commit`; a new table needs its ``schema``."""
+        old = self._latest().get(name)
+        if old is None and schema is None:
+            raise KeyError(f"no warehouse table {name}")
+        kept = old[1] if old else Contents(schema, ())
+        return Contents(kept.schema, (*kept.folders, self.write(name, conform_by_name(df, kept.schema))))
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows, matched by column name, keeping existing ones (the table must exist)."""
-        current = self.table(name)
-        data = conform_by_name(df, current.schema)
-        version = self.versions()[name]
-        data.write.mode("append").parquet(self.path(name, version))
+        self.commit({name: self.extended(name, df)})
         return self.table(name)
+
+
+class BucketedTable:
+    """A warehouse table whose rows lie in a folder for each bucket of a key, so that a merge rewrites only some.
+
+    ``buckets`` is fixed when the table is first written; a bucket should hold about as much as one task writes.
+    """
+
+    BUCKET = "key_bucket"
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: T.StructType, key: str, buckets: int = 64):
+        self.warehouse, self.name, self.schema, self.key, self.buckets = warehouse, name, schema, key, buckets
+
+    def _contents(self) -> Contents:
+        return self.warehouse.contents(self.name) if self.warehouse.exists(self.name) else Contents(self.schema, ())
+
+    def _in(self, contents: Contents, buckets: list[int]) -> tuple[str, ...]:
+        return tuple(f for f in contents.folders if int(f.rpartition("=")[2]) in set(buckets))
+
+    def bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        """The buckets that hold the keys of ``rows``: at most ``buckets`` numbers."""
+        return sorted(r[0] for r in rows.select(self.bucket()).distinct().collect())
+
+    def rows(self, buckets: list[int] | None = None) -> DataFrame:
+        """All rows, or those of some buckets; no other files are read."""
+        contents = self._contents()
+        return self.warehouse.read(contents if buckets is None else Contents(contents.schema, self._in(contents, buckets)))
+
+    def rewritten(self, rows: DataFrame, buckets: list[int]) -> Contents:
+        """The contents with ``rows`` written in place of the given buckets, for :meth:`Warehouse.commit`."""
+        contents = self._contents()
+        data = conform_by_name(rows, self.schema).withColumn(self.BUCKET, self.bucket())
+        folder = self.warehouse.write(self.name, data.hint("rebalance", self.BUCKET), self.BUCKET)
+        filled = self.warehouse.spark.read.schema(f"{self.BUCKET} int").parquet(folder).distinct().collect() if buckets else []
+        kept = set(contents.folders) - set(self._in(contents, buckets))
+        return Contents(self.schema, (*sorted(kept), *(f"{folder}/{self.BUCKET}={r[0]}" for r in filled)))
