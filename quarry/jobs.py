@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import arrivals as AR
 from quarry.plans import load as L
+from quarry.plans import merging
 from quarry.plans import models as M
 from quarry.plans import network as N
+from quarry.plans import post_history as PH
 from quarry.plans import posts as P
 from quarry.plans import quality as Q
+from quarry.plans import quality_history as QH
+from quarry.plans import search
 from quarry.plans import tags as TG
 from quarry.plans.common import load_reduced
 from quarry.session import workspace_dir
@@ -173,6 +177,11 @@ def bridge_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.bridge_suite(_bridge(spark, data_dir)[2])
 
 
+def quality_history_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts constraints after each month, adding the months that were not saved before."""
+    return QH.quality_history_by_month(Tables(spark, data_dir).posts, warehouse_for(spark, data_dir))
+
+
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return Q.column_completeness(t.posts, t.tags)
@@ -323,6 +332,12 @@ def daily_arrival_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return AR.daily_arrival_stats(t.posts, t.post_xml)
 
 
+def post_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of every post with the time each was current, kept as a warehouse table."""
+    t = Tables(spark, data_dir)
+    return PH.post_version_history(t.posts, AR.xml_scan_dropmalformed(t.post_xml), warehouse_for(spark, data_dir))
+
+
 def incremental_bridge_update(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return AR.incremental_bridge_update(t.posts, t.tags, t.post_xml, warehouse_for(spark, data_dir))
@@ -379,29 +394,18 @@ def open_questions_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 #: The analyst query run by :func:`warehouse_adhoc_query` by default: posts per tag name.
-ADHOC_TAG_POSTS_SQL = """
-SELECT pt.TagName, COUNT(*) AS PostCount
-FROM posts p JOIN posts_tags pt ON pt.PostId = p.Id
-GROUP BY pt.TagName
-"""
+ADHOC_TAG_POSTS_SQL = "SELECT TagName, COUNT(*) AS PostCount FROM posts_tags GROUP BY TagName"
 
 
 def warehouse_adhoc_query(spark: SparkSession, data_dir: str, statement: str = ADHOC_TAG_POSTS_SQL) -> DataFrame:
-    """Run analyst SQL over the published warehouse tables.
+    """Run any SQL over the published warehouse tables; naming one that is not published is an error."""
+    return warehouse_for(spark, data_dir).sql(statement)
 
-    Published tables are used when the load has published them. Otherwise the
-    statement runs over session views of the input posts and tags and their
-    bridge, and nothing is published: only a load that passes its checks writes
-    the warehouse.
-    """
-    wh = warehouse_for(spark, data_dir)
-    if all(wh.exists(n) for n in ("posts", "tags", "posts_tags")):
-        return L.warehouse_adhoc_query(wh, statement)
-    t, reduced, bridge = _bridge(spark, data_dir)
-    t.posts.createOrReplaceTempView("posts")
-    t.tags.createOrReplaceTempView("tags")
-    bridge.createOrReplaceTempView("posts_tags")
-    return spark.sql(statement)
+
+def tag_catalogue_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the second site's tables and create its tag catalogue from them."""
+    t = Tables(spark, data_dir)
+    return L.tag_catalogue_table(t.clean_posts, t.clean_tags, Warehouse(spark, f"{dataset_root(spark, data_dir)}/clean"))
 
 
 def thread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,6 +474,19 @@ def near_duplicate_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.near_duplicate_questions(_inputs(spark, data_dir)[1])
 
 
+def question_merge_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second site's questions asked again in nearly the same words, and which one of each group stays."""
+    return merging.question_merge_plan(Tables(spark, data_dir).clean_posts, warehouse_for(spark, data_dir).run_dir)
+
+
+def question_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.question_search_index(_inputs(spark, data_dir)[1], warehouse_for(spark, data_dir))
+
+
+def answer_quality_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.answer_quality_features(_inputs(spark, data_dir)[1])
+
+
 def suggest_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constraints suggested by profiling every column of posts and tags."""
     from quarry.operators.profiling import suggest

@@ -63,3 +63,18 @@ def prior_max_in_group(df: DataFrame, group: str, chunk: Column, order: list[str
     carried = maxima.select(group, "_chunk", F.max("_cmax").over(wc).alias("_carried"))
     joined = local.join(carried, [group, "_chunk"])
     return joined.select(*df.columns, F.greatest("_local", "_carried").alias("prior"))
+
+
+def earlier_totals(df: DataFrame, group: str, chunk: Column, order: str, values: list[str]) -> DataFrame:
+    """Replace each of ``values`` by its sum over the group's rows with a strictly smaller ``order``.
+
+    Rows are first summed by ``(group, order)``, so those of the same time do not count for each other and one row is
+    left for all of them. Chunked like :func:`running_in_group`.
+    """
+    moments = df.groupBy(group, order).agg(*[F.sum(v).alias(v) for v in values]).withColumn("_chunk", chunk)
+    inside = Window.partitionBy(group, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = moments.groupBy(group, "_chunk").agg(*[F.sum(v).alias(v) for v in values])
+    before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.select(group, "_chunk", *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_{v}") for v in values])
+    return moments.select(group, order, "_chunk", *[F.coalesce(F.sum(v).over(inside), F.lit(0)).alias(v) for v in values]).join(
+        carried, [group, "_chunk"]).select(group, order, *[(F.col(v) + F.col(f"_{v}")).alias(v) for v in values])

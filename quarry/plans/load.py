@@ -246,6 +246,25 @@ def open_questions_table(reduced: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace("open_questions", open_questions(reduced))
 
 
-def warehouse_adhoc_query(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run any SQL statement against the published warehouse tables."""
-    return warehouse.sql(statement)
+#: Each tag with its excerpt and use, from the published tables.
+TAG_CATALOGUE_SQL = """
+SELECT t.Id AS TagId, t.TagName, e.Body AS excerpt, coalesce(u.posts, 0) AS posts, u.first_used, u.last_used
+FROM tags t
+LEFT JOIN posts e ON e.Id = t.ExcerptPostId
+LEFT JOIN (SELECT pt.TagId, count(*) AS posts, min(p.CreationDate) AS first_used, max(p.CreationDate) AS last_used
+           FROM posts_tags pt JOIN posts p ON p.Id = pt.PostId GROUP BY pt.TagId) u ON u.TagId = t.Id"""
+
+TAG_CATALOGUE_COLUMNS = ("TagId bigint, TagName string, excerpt string, posts bigint, first_used timestamp_ntz, "
+                         "last_used timestamp_ntz")
+
+
+def tag_catalogue_table(posts: DataFrame, tags: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load posts and tags, then create (or replace) the table ``tag_catalogue`` from a query over what was published.
+
+    If the load is rejected, no table is made and no row is returned.
+    """
+    try:
+        run_full_load(posts, tags, warehouse)
+    except LoadRejected:
+        return posts.sparkSession.createDataFrame([], TAG_CATALOGUE_COLUMNS)
+    return warehouse.create_from_query("tag_catalogue", TAG_CATALOGUE_SQL)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import link_hosts, plain_text, word_count, word_set
+from quarry.functions.text import HREF_PATTERN, link_hosts, plain_text, word_count, word_set
 from quarry.functions.tags import token_names
 from quarry.operators.quantiles import exact_median, lower_quantile
-from quarry.operators.sequences import running_in_group
+from quarry.operators.sequences import earlier_totals, running_in_group
 from quarry.plans.common import answers, month_start, questions, seconds_between, with_reduced
 from quarry.plans.quality import ALLOWED_LICENSES
+from quarry.schemas import ANSWER, QUESTION
 
 # --------------------------------------------------------------------------- threads
 
@@ -340,3 +341,38 @@ def thread_documents(reduced: DataFrame) -> DataFrame:
     lists = a.join(qs.select(F.col("Id").alias("question"), "AcceptedAnswerId"), "question").groupBy(F.col("question").alias("Id")).agg(
         F.transform(F.sort_array(F.collect_list(ranked)), lambda x: F.struct(x["Id"].alias("Id"), x["Score"].alias("Score"), x["accepted"].alias("accepted"), x["Body"].alias("Body"))).alias("answers"))
     return qs.drop("AcceptedAnswerId").join(lists, "Id", "left").withColumn("answers", F.coalesce("answers", F.array()))
+
+
+# --------------------------------------------------------------------------- features
+
+ANSWER_QUALITY_FEATURES_SQL = with_reduced("""
+SELECT a.Id, a.ParentId, length(a.Body) AS chars, coalesce(contains(a.Body, '<code>'), false) AS has_code,
+       coalesce(len(regexp_extract_all(a.Body, 'href="([^"]*)"', 1)), 0) AS links,
+       CASE WHEN a.OwnerUserId IS NOT NULL THEN (SELECT count(*) FROM rp e WHERE e.PostTypeId = 2
+         AND e.OwnerUserId = a.OwnerUserId AND e.CreationDate < a.CreationDate) END AS earlier_answers,
+       CASE WHEN a.OwnerUserId IS NOT NULL THEN (SELECT count(*) FROM rp e WHERE e.PostTypeId = 1
+         AND e.OwnerUserId = a.OwnerUserId AND e.CreationDate < a.CreationDate) END AS earlier_questions,
+       (SELECT date_diff('microsecond', min(e.CreationDate), a.CreationDate) FROM rp e
+        WHERE e.OwnerUserId = a.OwnerUserId) / 86400e6 AS author_days, a.Score AS score
+FROM a""")
+
+
+def answer_quality_features(reduced: DataFrame) -> DataFrame:
+    """What is known of each answer when it is posted, with the score it came to have.
+
+    Its length, code and links, and its author's earlier questions and answers and days since their first post. Posts of
+    the same moment are not earlier. An author's posts are counted day by day, so that no task holds all of them.
+    """
+    owned = reduced.where(F.col("OwnerUserId").isNotNull())
+    kinds = owned.select("OwnerUserId", "CreationDate", (F.col("PostTypeId") == ANSWER).cast("bigint").alias("earlier_answers"),
+                         (F.col("PostTypeId") == QUESTION).cast("bigint").alias("earlier_questions"))
+    earlier = earlier_totals(kinds, "OwnerUserId", F.to_date("CreationDate"), "CreationDate", ["earlier_answers", "earlier_questions"])
+    began = owned.groupBy("OwnerUserId").agg(F.min("CreationDate").alias("began"))
+    body = F.col("Body")
+    features = answers(reduced).select(
+        "Id", "ParentId", "OwnerUserId", "CreationDate", F.length(body).cast("bigint").alias("chars"),
+        F.coalesce(F.contains(body, F.lit("<code>")), F.lit(False)).alias("has_code"),
+        F.coalesce(F.size(F.regexp_extract_all(body, F.lit(HREF_PATTERN), 1)), F.lit(0)).cast("bigint").alias("links"), F.col("Score").alias("score"))
+    days = seconds_between(F.col("began"), F.col("CreationDate")) / 86400
+    return features.join(earlier, ["OwnerUserId", "CreationDate"], "left").join(began, "OwnerUserId", "left").select(
+        "Id", "ParentId", "chars", "has_code", "links", "earlier_answers", "earlier_questions", days.alias("author_days"), "score")

@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The posts, tags and arrival-line tables of one data folder."""
+    """The posts, tags and arrival-line tables of one data folder, and those of a second site whose data is clean."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -49,3 +49,11 @@ class Tables:
     @cached_property
     def post_xml(self) -> DataFrame:
         return self._read("post_xml", schemas.POST_XML_SCHEMA)
+
+    @cached_property
+    def clean_posts(self) -> DataFrame:
+        return self._read("clean_posts", schemas.POSTS_SCHEMA)
+
+    @cached_property
+    def clean_tags(self) -> DataFrame:
+        return self._read("clean_tags", schemas.TAGS_SCHEMA)

@@ -63,6 +63,9 @@ def conform_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
 class Warehouse:
     """Versioned, atomically switched Parquet tables under ``<root>/warehouse``."""
 
+    #: Names of the temporary views that any warehouse has registered.
+    _exposed: set[str] = set()
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or workspace_dir(spark)).rstrip("/") + "/warehouse"
@@ -130,12 +133,18 @@ class Warehouse:
         return self.read(self.contents(name))
 
     def register_views(self) -> list[str]:
-        """Expose every table as a temporary view; returns the names."""
+        """Expose every table as a temporary view, and no table of another warehouse; returns the names."""
         latest = self._latest()
+        for name in self._exposed - set(latest):
+            self.spark.catalog.dropTempView(name)
         for name, (_, contents) in latest.items():
-            self.read(contents).createOrReplaceTempView(name)
+            self._expose(name, self.read(contents))
         return list(latest)
 
+    def _expose(self, name: str, rows: DataFrame) -> None:
+        self._exposed.add(name)
+        rows.createOrReplaceTempView(name)
+
     def sql(self, statement: str) -> DataFrame:
         """Run analyst SQL with every warehouse table visible by name."""
         self.register_views()
@@ -149,7 +158,7 @@ class Warehouse:
         contents = Contents(data.schema, (folder,))
         self.commit({name: contents}, folder.rpartition("=")[2])
         written = self.read(contents)
-        written.createOrReplaceTempView(name)
+        self._expose(name, written)
         return written
 
     def create(self, name: str, schema: T.StructType) -> DataFrame:

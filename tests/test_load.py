@@ -6,12 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from quarry import schemas
 from quarry.operators.versions import reduce_posts
 from quarry.plans import load as L
 from quarry.sources.tables import Tables
 from quarry.sources.warehouse import Warehouse
+from tests.reference import assert_matches
 
 
 @pytest.fixture()
@@ -104,3 +106,27 @@ def test_replace_switches_whole_versions(spark, workspace):
     wh.replace("t", spark.createDataFrame([(2,), (3,)], "a bigint"))
     assert wh.versions()["t"] > first and _rows(wh.table("t")) == [(2,), (3,)]
     assert _rows(spark.read.parquet(wh.path("t", first))) == [(1,)]
+
+
+def test_tables_from_queries_need_published_ones(spark, data_root, workspace):
+    folder = f"{data_root}/sf0.001"
+    t, wh = Tables(spark, folder), Warehouse(spark, workspace)
+    Warehouse(spark, workspace + "/other").replace("posts_tags", spark.range(1))
+    with pytest.raises(AnalysisException):
+        wh.sql("SELECT * FROM posts_tags")
+    rejected = L.tag_catalogue_table(t.clean_posts.limit(10), t.clean_tags, wh)
+    assert rejected.count() == 0 and not wh.exists("tag_catalogue") and not wh.exists("posts")
+    for _ in range(2):
+        found = L.tag_catalogue_table(t.clean_posts, t.clean_tags, wh)
+    bridge = "posts_tags AS (SELECT p.Id AS PostId, t.Id AS TagId FROM posts p JOIN tags t ON contains(p.Tags, '<' || t.TagName || '>'))"
+    tables = ", ".join(f"{n} AS (SELECT * FROM read_parquet('{folder}/clean_{n}.parquet'))" for n in ("posts", "tags"))
+    assert_matches(found, f"WITH {tables}, {bridge} {L.TAG_CATALOGUE_SQL}", folder)
+
+
+def test_an_append_that_stops_before_its_commit_leaves_nothing(spark, workspace):
+    wh = Warehouse(spark, workspace)
+    wh.replace("t", spark.range(2))
+    wh.extended("t", spark.range(5, 7))  # written, never committed
+    assert _rows(wh.table("t")) == [(0,), (1,)]
+    wh.append("t", spark.range(5, 7))
+    assert _rows(wh.table("t")) == [(0,), (1,), (5,), (6,)]

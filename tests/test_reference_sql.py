@@ -55,6 +55,7 @@ CASES = {
     "user_cohort_retention": P.USER_COHORT_RETENTION_SQL,
     "user_post_sequence": P.USER_POST_SEQUENCE_SQL,
     "body_length_by_type": P.BODY_LENGTH_BY_TYPE_SQL,
+    "answer_quality_features": P.ANSWER_QUALITY_FEATURES_SQL,
     "link_host_counts": P.LINK_HOST_COUNTS_SQL,
     "title_term_frequency": P.TITLE_TERM_FREQUENCY_SQL,
     "sql_over_staged_views": L.SQL_OVER_STAGED_VIEWS_REFERENCE_SQL,
