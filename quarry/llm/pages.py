@@ -34,6 +34,9 @@ ASIDE_TAGS = frozenset("head nav header footer aside form button menu dialog".sp
 ASIDE_NAMES = frozenset("ad ads adv advert adverts advertisement sponsored promo banner cookie cookies consent notice notices alert "
                         "menu nav navbar navigation breadcrumb breadcrumbs sidebar header masthead footer comment comments disqus "
                         "share sharing social related newsletter subscribe popup modal".split())
+#: Words that only say where or how such an element stands. A name with any other word, as "social-history", is none.
+PLACES = frozenset("site page global main top bottom left right box bar wrap wrapper container block list section widget inner outer "
+                   "area panel text link links button buttons post posts item items sticky fixed".split())
 #: Names that tell of an aside elsewhere on the page, as in "no-sidebar".
 ELSEWHERE = re.compile(r"\b(?:no|with|without|has)-[a-z-]+")
 #: Elements whose text is the main text of a page where they are.
@@ -41,28 +44,32 @@ MARKED = frozenset(("article", "main"))
 #: A text that never changes is part of the template once so many pages of a host agree on it.
 LEAST_PAGES = 10
 SLOT = None
+#: What is nested deeper counts as part of its ancestor at this depth.
+DEEPEST = 64
 
 
 def text_runs(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
     """The texts of a page in order: the path of elements around each, the number of its block, and the text."""
     path: list[str] = []
     tags: list[str] = []
+    within: Counter = Counter()
     block, last = 0, 0
 
     def close(depth: int) -> None:
+        within.subtract(tags[depth:])
         del path[depth:], tags[depth:]
 
     for m in TOKEN.finditer(page):
         if m.start() > last:
-            yield tuple(path), block, page[last:m.start()]
+            yield tuple(path[:DEEPEST]), block, page[last:m.start()]
         last = m.end()
         tag = (m[3] or "").lower()
         if not tag:
             continue
         block += tag not in INLINE
         if m[2]:
-            if tag in tags:
-                close(len(tags) - 1 - tags[::-1].index(tag))
+            if within[tag] > 0:
+                close(next(depth for depth in range(len(tags) - 1, -1, -1) if tags[depth] == tag))
         elif tag not in VOID:
             ended = CLOSES.get(tag, {"p"} if tag not in INLINE else ())
             for depth in range(len(tags) - 1, -1, -1):
@@ -73,9 +80,10 @@ def text_runs(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
                     break
             names = " ".join(x for x in CLASS.findall(m[4]) if x) if m[4] else ""
             tags.append(tag)
+            within[tag] += 1
             path.append(f"{tag}.{re.sub(r'[0-9]+', '', names).lower()}" if names else tag)
     if last < len(page):
-        yield tuple(path), block, page[last:]
+        yield tuple(path[:DEEPEST]), block, page[last:]
 
 
 def tag_of(element: str) -> str:
@@ -87,7 +95,8 @@ def is_aside(element: str) -> bool:
     tag, _, names = element.partition(".")
     if tag in ("html", "body"):
         return False
-    return tag in ASIDE_TAGS or bool(names) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", ELSEWHERE.sub("", names)))
+    words = [{w for w in re.split(r"[^a-z]+", name) if w} for name in ELSEWHERE.sub("", names).split()]
+    return tag in ASIDE_TAGS or any(w & ASIDE_NAMES and w <= ASIDE_NAMES | PLACES for w in words)
 
 
 def content_runs(page: str) -> list[tuple[tuple[str, ...], int, str]]:
@@ -166,13 +175,19 @@ def main_element(wrapper: dict[str, list], fixed: set[str]) -> str:
 
 
 def rules(wrapper: dict[str, list], pages: int) -> dict:
-    """What extraction needs of a wrapper: its main element, and the texts inside that belong to the template."""
+    """What extraction needs of a wrapper: its main element, and the texts inside that belong to the template.
+
+    An article keeps all of its texts. Elsewhere a text that never changes stays, such as a heading on all pages, if
+    it stands beside texts that do change and is no link.
+    """
     fixed = [key for key, (n, text, _) in wrapper.items() if text is not SLOT and n == pages >= LEAST_PAGES]
     if len(fixed) == len(wrapper):
         fixed = []
     main = main_element(wrapper, set(fixed))
-    changing = any(text is SLOT and key.startswith(main) for key, (_, text, _) in wrapper.items())
-    return {"main": main, "fixed": fixed if changing else []}
+    beside = {key.rpartition(" ")[0] for key, (_, text, _) in wrapper.items() if text is SLOT and key.startswith(main)}
+    if not beside or tag_of(main.rpartition(" ")[2]) in MARKED:
+        return {"main": main, "fixed": []}
+    return {"main": main, "fixed": [key for key in fixed if key.rpartition(" ")[0] not in beside or "a" in map(tag_of, key.split(" "))]}
 
 
 def extract(page: str, rule: dict | None) -> str:

@@ -1,4 +1,6 @@
-from quarry.llm.pages import main_texts
+import time
+
+from quarry.llm.pages import extract, main_texts
 from tests.llm.made_up import sentences
 
 PAGE = """<!doctype html><html><head><title>T</title><style>p {{}}</style></head><body>
@@ -51,3 +53,22 @@ def test_odd_pages(spark):
     found = sorted((r.page_id or 0, r.text) for r in main_texts(pages(spark, rows)).collect())
     assert found[1:] == [(1, ""), (2, ""), (3, "plain text"), (3, "plain text")] and found[0][1].startswith("cut off")
     assert main_texts(pages(spark, [])).count() == 0
+
+
+def test_headings_on_every_page_and_names_that_only_resemble_asides_stay(spark):
+    rows, text = [], {}
+    for host, (start, end) in enumerate([("<article>", "</article>"), ("<div class=entry>", "</div>")]):
+        for i in range(12):
+            blocks = [f"Dish {i}", "Ingredients", sentences(i, 30), "Method", sentences(i + 50, 30), f"Past {i}", f"Works {i}", f"Awards {i}"]
+            html = ("<body><div><a href=/>Home</a></div>{}<h1>{}</h1><h2>Ingredients</h2><p>{}</p><h3>Method</h3><p>{}</p><section class=social-history>{}"
+                    "</section><div class='related-work'>{}</div><div class=notice-of-award>{}</div><div class=related-posts>More</div>{}")
+            rows.append((100 * host + i, f"https://r{host}.example/{i}", html.format(start, *(blocks[j] for j in (0, 2, 4, 5, 6, 7)), end), "x", 1))
+            text[100 * host + i] = "\n\n".join(blocks)
+    assert {r.page_id: r.text for r in main_texts(pages(spark, rows)).collect()} == text
+
+
+def test_deep_pages_take_no_longer():
+    deep = "".join(f"<div class=ad{i}x>w{i} " for i in range(10_000)) + "</div>" * 10_000
+    start = time.perf_counter()
+    assert extract(deep, None).split() == [f"w{i}" for i in range(10_000)]
+    assert time.perf_counter() - start < 5
