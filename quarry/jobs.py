@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import arrivals as AR
+from quarry.plans import daily_load as DL
 from quarry.plans import load as L
 from quarry.plans import merging
 from quarry.plans import models as M
@@ -322,6 +323,12 @@ def daily_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return AR.daily_posts_upsert(t.posts, t.post_xml, warehouse_for(spark, data_dir))
 
 
+def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every day of arrivals that is not in the warehouse yet; one row per loaded day."""
+    t = Tables(spark, data_dir)
+    return DL.daily_warehouse_load(t.posts, t.tags, t.post_xml, Warehouse(spark, f"{dataset_root(spark, data_dir)}/daily"))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return AR.late_arrivals(t.posts, t.post_xml)

@@ -186,16 +186,22 @@ class Warehouse:
 class BucketedTable:
     """A warehouse table whose rows lie in a folder for each bucket of a key, so that a merge rewrites only some.
 
-    ``buckets`` is fixed when the table is first written; a bucket should hold about as much as one task writes.
+    ``buckets`` counts only when the table is first written and is kept in its schema from then on. A bucket should hold
+    about as much as one task writes.
     """
 
     BUCKET = "key_bucket"
 
     def __init__(self, warehouse: Warehouse, name: str, schema: T.StructType, key: str, buckets: int = 64):
-        self.warehouse, self.name, self.schema, self.key, self.buckets = warehouse, name, schema, key, buckets
+        self.warehouse, self.name, self.key = warehouse, name, key
+        found = self._contents(None)
+        self.buckets = found.schema[key].metadata["buckets"] if found else buckets
+        self.schema = T.StructType([T.StructField(f.name, f.dataType, True, {"buckets": self.buckets} if f.name == key else None)
+                                    for f in schema.fields])
 
-    def _contents(self) -> Contents:
-        return self.warehouse.contents(self.name) if self.warehouse.exists(self.name) else Contents(self.schema, ())
+    def _contents(self, schema: T.StructType | None) -> Contents | None:
+        latest = self.warehouse._latest().get(self.name)
+        return latest[1] if latest else schema and Contents(schema, ())
 
     def _in(self, contents: Contents, buckets: list[int]) -> tuple[str, ...]:
         return tuple(f for f in contents.folders if int(f.rpartition("=")[2]) in set(buckets))
@@ -209,14 +215,15 @@ class BucketedTable:
 
     def rows(self, buckets: list[int] | None = None) -> DataFrame:
         """All rows, or those of some buckets; no other files are read."""
-        contents = self._contents()
+        contents = self._contents(self.schema)
         return self.warehouse.read(contents if buckets is None else Contents(contents.schema, self._in(contents, buckets)))
 
     def rewritten(self, rows: DataFrame, buckets: list[int]) -> Contents:
         """The contents with ``rows`` written in place of the given buckets, for :meth:`Warehouse.commit`."""
-        contents = self._contents()
+        contents = self._contents(self.schema)
         data = conform_by_name(rows, self.schema).withColumn(self.BUCKET, self.bucket())
         folder = self.warehouse.write(self.name, data.hint("rebalance", self.BUCKET), self.BUCKET)
-        filled = self.warehouse.spark.read.schema(f"{self.BUCKET} int").parquet(folder).distinct().collect() if buckets else []
+        files = self.warehouse.spark.read.schema(self.schema).parquet(folder).inputFiles()
+        filled = sorted({f.rpartition(f"/{self.BUCKET}=")[2].partition("/")[0] for f in files if f"/{self.BUCKET}=" in f})
         kept = set(contents.folders) - set(self._in(contents, buckets))
-        return Contents(self.schema, (*sorted(kept), *(f"{folder}/{self.BUCKET}={r[0]}" for r in filled)))
+        return Contents(self.schema, (*sorted(kept), *(f"{folder}/{self.BUCKET}={n}" for n in filled)))
