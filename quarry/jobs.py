@@ -23,6 +23,7 @@ from quarry.plans import post_history as PH
 from quarry.plans import posts as P
 from quarry.plans import quality as Q
 from quarry.plans import quality_history as QH
+from quarry.plans import quarantine
 from quarry.plans import search
 from quarry.plans import tags as TG
 from quarry.plans.common import load_reduced
@@ -409,6 +410,12 @@ def warehouse_adhoc_query(spark: SparkSession, data_dir: str, statement: str = A
     return warehouse_for(spark, data_dir).sql(statement)
 
 
+def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load posts and tags without the rows that break rules; those are kept apart and reported."""
+    t = Tables(spark, data_dir)
+    return quarantine.load_with_quarantine(t.posts, t.tags, Warehouse(spark, f"{dataset_root(spark, data_dir)}/quarantine"))
+
+
 def tag_catalogue_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the second site's tables and create its tag catalogue from them."""
     t = Tables(spark, data_dir)

@@ -25,6 +25,12 @@ def violates(c: Constraint) -> Column:
             "contained_in": column.isNotNull() & ~column.cast("string").isin(*c.values)}[c.kind]
 
 
+def broken_rules(check: Check) -> Column:
+    """Labels of the constraints on single values that a row breaks."""
+    rules = [c for c in check.constraints if c.kind in ("complete", "non_negative", "contained_in") and c.minimum is None]
+    return F.array_compact(F.array(*[F.when(violates(c), c.label) for c in rules]))
+
+
 def key_counts(df: DataFrame, batch: Column, check: Check) -> DataFrame:
     """``(batch, constraint, key, rows)``: how often each non-NULL value of a unique column occurs in a batch."""
     keys = [F.struct(F.lit(c.label).alias("constraint"), F.col(c.column).cast("string").alias("key"))

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from quarry import schemas
 from quarry.operators.bridge import tag_bridge
-from quarry.operators.quality_state import violates
+from quarry.operators.quality_state import broken_rules
 from quarry.operators.versions import reduce_posts
 from quarry.plans.arrivals import file_day, newest_arrivals
 from quarry.plans.quality import posts_check
@@ -25,12 +25,6 @@ QUARANTINE = schemas.struct([("day", T.DateType()), ("file", T.StringType()), ("
                              ("broken", T.ArrayType(T.StringType())), ("text", T.StringType())])
 
 
-def broken_rules() -> F.Column:
-    """Labels of the posts constraints on single values that a row breaks."""
-    rules = [c for c in posts_check().constraints if c.kind in ("complete", "non_negative", "contained_in")]
-    return F.array_compact(F.array(*[F.when(violates(c), c.label) for c in rules]))
-
-
 class DailyLoad:
     """The warehouse tables ``posts``, ``posts_tags``, ``daily_loads`` and ``load_quarantine``, which change together once a day.
 
@@ -46,7 +40,7 @@ class DailyLoad:
         self.bridge = BucketedTable(warehouse, "posts_tags", schemas.BRIDGE_SCHEMA, "PostId", buckets)
         if new:
             everything = list(range(buckets))
-            sound = reduce_posts(posts.where(F.size(broken_rules()) == 0)).where(F.col("Id").isNotNull())
+            sound = reduce_posts(posts.where(F.size(broken_rules(posts_check())) == 0)).where(F.col("Id").isNotNull())
             stage(sound, warehouse.run_dir, "sound_posts")
             first = read_staged(warehouse.spark, warehouse.run_dir, "sound_posts")
             start = warehouse.spark.createDataFrame([(None, 0, 0, 0, 0, 0, first.count())], REPORT)
@@ -61,7 +55,7 @@ class DailyLoad:
         done = {r["day"]: r["posts_rows"] for r in self.warehouse.table("daily_loads").collect()}
         days = [d for d in done if d is not None]
         waiting = post_xml.where(~file_day(F.col("file")).isin(days)) if days else post_xml
-        judged = X.parse_row_lines(waiting).withColumn("broken", F.when(F.col(X.CORRUPT).isNull(), broken_rules()))
+        judged = X.parse_row_lines(waiting).withColumn("broken", F.when(F.col(X.CORRUPT).isNull(), broken_rules(posts_check())))
         stage(judged.withColumn("day", file_day(F.col("file"))), root, "judged")
         rows = read_staged(spark, root, "judged")
         aside = waiting.select(file_day(F.col("file")).alias("day")).distinct().join(

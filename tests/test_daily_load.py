@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry.operators.bridge import tag_bridge
+from quarry.operators.quality_state import broken_rules
 from quarry.operators.versions import reduce_posts
 from quarry.plans.arrivals import file_day, merge_rows
-from quarry.plans.daily_load import DailyLoad, broken_rules, daily_warehouse_load
+from quarry.plans.daily_load import DailyLoad, daily_warehouse_load
+from quarry.plans.quality import posts_check
 from quarry.sources.tables import Tables
 from quarry.sources.warehouse import Warehouse
 from quarry.sources.xml_lines import well_formed_rows
@@ -37,7 +39,7 @@ def test_days_add_up_and_a_stopped_day_loads_once(spark, odd, workspace, monkeyp
     monkeypatch.undo()
     assert warehouse.table("daily_loads").count() == 2  # the start and one day
     report = daily_warehouse_load(t.posts, t.tags, lines, warehouse).orderBy("day").collect()
-    sound = lambda df: df.where(F.size(broken_rules()) == 0)
+    sound = lambda df: df.where(F.size(broken_rules(posts_check())) == 0)
     parsed = well_formed_rows(lines).cache()
     merged = merge_rows(sound(t.posts), sound(parsed)).drop("source").cache()
     assert _rows(warehouse.table("posts").select(schemas.POSTS_NAMES)) == _rows(merged.select(schemas.POSTS_NAMES))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quarry import schemas
 from quarry.operators.versions import reduce_posts
 from quarry.plans import load as L
+from quarry.plans.quarantine import load_with_quarantine
 from quarry.sources.tables import Tables
 from quarry.sources.warehouse import Warehouse
 from tests.reference import assert_matches
@@ -130,3 +133,31 @@ def test_an_append_that_stops_before_its_commit_leaves_nothing(spark, workspace)
     assert _rows(wh.table("t")) == [(0,), (1,)]
     wh.append("t", spark.range(5, 7))
     assert _rows(wh.table("t")) == [(0,), (1,), (5,), (6,)]
+
+
+def test_each_row_is_set_aside_or_passed_on(spark, odd, workspace):
+    t, wh = Tables(spark, odd), Warehouse(spark, workspace)
+    report = load_with_quarantine(t.posts, t.tags, wh).collect()
+    for name, given in (("posts", t.posts), ("tags", t.tags)):
+        aside, passed = wh.table(f"{name}_quarantine"), spark.read.parquet(f"{wh.run_dir}/passed_on/staging/{name}")
+        both = aside.drop("broken").unionByName(passed)
+        assert both.count() == given.count() and both.exceptAll(given).isEmpty()
+        counted = aside.select("Id", F.explode("broken").alias("constraint")).groupBy("Id", "constraint").count()
+        assert sorted(map(str, counted.collect())) == sorted(
+            str(Row(Id=r["Id"], constraint=r["constraint"], count=r["rows"])) for r in report if r["table_name"] == name)
+        key = "Id" if name == "posts" else "TagName"
+        assert passed.where(F.col(key).isNull()).count() == 0 and passed.count() == passed.select(key).distinct().count()
+    judged = {(r["table_name"], r["constraint"]) for r in report}
+    assert {("posts", "Unique(Id)"), ("tags", "Unique(TagName)"), ("tags", "Complete(TagName)")} <= judged
+
+
+def test_of_repeated_rows_the_best_sound_one_stays(spark, workspace):
+    day = datetime(2020, 1, 1)
+    base = {"PostTypeId": 1, "CommentCount": 0, "ContentLicense": "CC BY-SA 4.0", "Body": ""}
+    rows = [{"Id": 1, "Score": 3, "LastActivityDate": day}, {"Id": 1, "Score": 9, "LastActivityDate": day},
+            {"Id": 1, "Score": 99, "LastActivityDate": day, "CommentCount": -1}, {"Id": 2, "Score": None, "LastActivityDate": None}]
+    posts = spark.createDataFrame([base | r for r in rows], ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.POSTS_SCHEMA))
+    tags = spark.createDataFrame([(5, "a", 1, None, None), (3, "a", 1, None, None), (1, "A", 1, None, None), (2, "a", -1, None, None)], schemas.TAGS_SCHEMA)
+    found = sorted(tuple(r) for r in load_with_quarantine(posts, tags, Warehouse(spark, workspace)).collect())
+    assert found == [("posts", 1, "NonNegative(CommentCount)", 1), ("posts", 1, "Unique(Id)", 1), ("posts", 2, "Complete(LastActivityDate)", 1),
+                     ("posts", 2, "Complete(Score)", 1), ("tags", 2, "NonNegative(Count)", 1), ("tags", 5, "Unique(TagName)", 1)]
