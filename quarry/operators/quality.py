@@ -90,9 +90,9 @@ def is_contained_in(column: str, values: list[str] | tuple[str, ...], minimum: f
 
 #: Text forms accepted by ``has_type``.
 TYPE_PATTERNS = {
-    "integral": r"^[+-]?[0-9]+$",
-    "fractional": r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+)([eE][+-]?[0-9]+)?$",
-    "boolean": r"^(?i)(true|false)$",
+    "integral": r"^[+-]?[0-9]+\z",
+    "fractional": r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+)([eE][+-]?[0-9]+)?\z",
+    "boolean": r"^(?i)(true|false)\z",
 }
 
 

@@ -85,3 +85,9 @@ def test_failed_filter_counts_null_status_as_failure(spark):
     df = spark.createDataFrame([("Success",), ("Failure",), (None,)], "constraint_status string")
     assert failed(df).count() == 2
     assert failed(df.where(F.col("constraint_status") == "Success")).count() == 0
+
+
+def test_a_number_with_a_line_break_is_no_number(spark):
+    for kind, text in (("integral", "12"), ("fractional", "1.5e3"), ("boolean", "True")):
+        assert _status(spark, [text, None], has_type("c", kind), "string")[0] == "Success"
+        assert _status(spark, [text + "\n"], has_type("c", kind), "string")[0] == "Failure"
