@@ -1,6 +1,6 @@
 """Reading and writing XML dump files.
 
-Three scans, chosen by the file layout:
+Four scans, chosen by the file layout:
 
 * :func:`load_dump` reads whole dumps with one ``<row .../>`` per line, in parallel
   parts, and fails on anything malformed.
@@ -10,9 +10,11 @@ Three scans, chosen by the file layout:
   and parses it with :mod:`quarry.sources.xml_lines`. Malformed lines are
   handled per ``mode``: ``FAILFAST`` raises, ``PERMISSIVE`` keeps them as
   corrupt records, ``DROPMALFORMED`` drops them; valid lines are never lost.
-* :func:`read_xml` uses Spark's built-in XML reader for any other layout (and
-  for schema inference). It only fails fast reliably, so it is used with
-  ``FAILFAST``; its lenient modes can drop valid rows after a syntax error.
+* :func:`read_row_elements` reads dumps of any size whose row elements stand anywhere: several on a line,
+  over several lines, between comments. All three modes lose no valid row.
+
+* :func:`read_xml` uses Spark's built-in XML reader where a schema is to be inferred. It only fails fast
+  reliably, so it is used with ``FAILFAST``; its lenient modes can drop valid rows after a syntax error.
 
 Attribute names come without a prefix (``Id``, not ``_Id``), values keep their
 surrounding white space, and numbers and timestamps are read as text and then
@@ -21,7 +23,7 @@ cast, so a bad value marks its record malformed instead of failing the read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,12 +60,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_row_lines(lines: DataFrame, mode: str = "FAILFAST",
-                   columns: list[tuple[str, T.DataType]] = schemas.POSTS_COLUMNS) -> DataFrame:
+                   columns: list[tuple[str, T.DataType]] = schemas.POSTS_COLUMNS, dedupe: bool = True) -> DataFrame:
     """Typed rows of the row lines of ``(file, line_no, text)`` lines under a malformed-record ``mode``."""
     mode = mode.upper()
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    parsed = X.parse_row_lines(lines, columns)
+    parsed = X.parse_row_lines(lines, columns, dedupe)
     if mode == "PERMISSIVE":
         return parsed
     if mode == "FAILFAST":
@@ -80,6 +82,45 @@ def read_row_lines(spark: SparkSession, path: str, mode: str = "FAILFAST",
     return scan_row_lines(read_lines(spark, path), mode, columns)
 
 
+def row_elements(spark: SparkSession, path: str) -> DataFrame:
+    """``(file, line_no, text)`` for every row element outside comments, wherever it stands; ``line_no`` is NULL.
+
+    The files are split where row elements begin instead of at line ends, so one large file is read by many tasks.
+    Whether a piece lies in a comment depends on the last comment mark before it, perhaps in an earlier part of the
+    file: a first pass finds the last mark of each part, a window over the pieces of a part does the rest.
+    """
+    value = F.col("value")
+    after_open, after_close = (F.length(F.substring_index(value, mark, -1)) for mark in ("<!--", "-->"))
+    pieces = spark.read.text(path, lineSep="<row").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("at"), "value",
+        F.when(value.contains("<!--") | value.contains("-->"), after_open < after_close).alias("opens"))
+    earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (pieces.groupBy("file", "part").agg(F.max_by("opens", F.when(F.col("opens").isNotNull(), F.col("at"))).alias("opens"))
+              .select("file", "part", F.last("opens", True).over(earlier).alias("begins_inside")))
+    in_part = Window.partitionBy("file", "part").orderBy("at")
+    placed = pieces.withColumns({
+        "inside": F.last("opens", True).over(in_part.rowsBetween(Window.unboundedPreceding, -1)),
+        "header": (F.col("part") == 0) & (F.row_number().over(in_part) == 1)}).join(before, ["file", "part"])
+    # What follows the name "row" and is no longer name belongs to an element of another name.
+    rows = placed.where(~F.coalesce("inside", "begins_inside", F.lit(False)) & ~F.col("header") & ~value.rlike(r"^[\w.:-]"))
+    no_comments = F.when(value.contains("<!--"), F.regexp_replace(value, r"(?s)<!--.*?(-->|\z)", "")).otherwise(value)
+    element = F.split(no_comments, r"</(?!row\s*>)|<\?", 2)[0]
+    return rows.select("file", F.lit(None).cast("bigint").alias("line_no"),
+                       F.concat(F.lit("<row"), F.regexp_replace(element, r"\s++\z", "")).alias("text"))
+
+
+def read_row_elements(spark: SparkSession, path: str, mode: str = "FAILFAST",
+                      columns: list[tuple[str, T.DataType]] = schemas.POSTS_COLUMNS) -> DataFrame:
+    """Typed rows of XML files of any size and layout, under a malformed-record ``mode``.
+
+    A malformed element, with whatever follows it up to the next markup, is one malformed record and never costs
+    another. ``PERMISSIVE`` keeps it in ``corrupt_record``, with all columns NULL. Comments give no row. A file that
+    ends between two elements without closing its root is read as far as it goes.
+    """
+    return scan_row_lines(row_elements(spark, path), mode, columns, dedupe=False).drop("file", "line_no")
+
+
 def read_xml(spark: SparkSession, path: str, row_tag: str = "row", schema: T.StructType | None = None,
              mode: str = "FAILFAST") -> DataFrame:
     """Spark's built-in XML reader: one row per ``row_tag`` element, attributes without prefix.

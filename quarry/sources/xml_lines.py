@@ -50,14 +50,14 @@ def is_row_line(text: Column) -> Column:
 
 
 def _single_element(text: Column) -> Column:
-    """The trimmed line is exactly one element: ``<x .../>`` or ``<x ...></x>``.
+    """The trimmed line is exactly one element: ``<x .../>`` or ``<x ...></x>``, with nothing but white space in it.
 
     In well-formed XML, '<' cannot occur inside an attribute value, so counting
     it tells whether anything but the one element is on the line.
     """
     t = F.trim(text)
     lt = F.length(t) - F.length(F.regexp_replace(t, "<", ""))
-    return ((lt == 1) & t.endswith("/>")) | ((lt == 2) & t.rlike(r"^<([^\s/>]+)[^<]*></\1\s*>$"))
+    return ((lt == 1) & t.endswith("/>")) | ((lt == 2) & t.rlike(r"^<([^\s/>]+)[^<]*>\s*</\1\s*>\z"))
 
 
 def _valid_integer(v: Column) -> Column:

@@ -80,3 +80,35 @@ def test_the_builtin_reader_fails_on_a_value_of_the_wrong_type(spark, tmp_path):
     with pytest.raises(Exception, match="Count cannot be abc"):
         XF.read_xml(spark, path, "row", schemas.TAGS_SCHEMA).collect()
     assert XF.read_xml(spark, path, "row", schemas.TAGS_SCHEMA, "PERMISSIVE").first()["Count"] is None
+
+
+#: A made-up dump: rows over several lines and side by side, comments that hold rows, and three malformed elements.
+FREE = """<?xml version="1.0"?>
+<tags><!-- <row Id="90" /> --><row Id="1"
+  TagName="a > b /> c"
+  Count="3"/><row Id="2" TagName='x --> y'></row> <row Id="3" Count="3x" />
+<!-- several <row Id="91" /> and
+ <row Id="92" /> --> <row Id="4" TagName="raw & sign"/><row Id="5">
+</row ><rowset/><row Id="6" TagName="a < b" /><row Id="7" TagName="&lt;row&#xA;" /> <!-- end -->
+</tags>
+"""
+
+
+def test_rows_in_any_layout(spark, tmp_path):
+    (tmp_path / "Tags.xml").write_text(FREE)
+    columns = [(f.name, f.dataType) for f in schemas.TAGS_SCHEMA.fields]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("1m", "40", "97"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            read = lambda mode: XF.read_row_elements(spark, str(tmp_path / "Tags.xml"), mode, columns)
+            good = {r.Id: (r.TagName, r.Count) for r in read("DROPMALFORMED").collect()}
+            assert good == {1: ("a > b /> c", 3), 2: ("x --> y", None), 5: (None, None), 7: ("<row\n", None)}, size
+            every = read("PERMISSIVE").collect()
+            assert sorted(r.corrupt_record for r in every if r.Id is None) == [
+                '<row Id="3" Count="3x" />', '<row Id="4" TagName="raw & sign"/>', '<row Id="6" TagName="a < b" />']
+            assert len(every) == 7
+            with pytest.raises(XF.MalformedRecords):
+                read("FAILFAST")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
