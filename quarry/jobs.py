@@ -120,6 +120,17 @@ def top_answerers_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return TG.top_answerers_by_tag(reduced, t.tags)
 
 
+def question_expert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, reduced = _inputs(spark, data_dir)
+    return TG.question_expert_routing(reduced, t.tags)
+
+
+def tag_synonym_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second site's tag names that look like two spellings of one."""
+    t = Tables(spark, data_dir)
+    return TG.tag_synonym_candidates(t.clean_posts, t.clean_tags)
+
+
 def unknown_tag_names(spark: SparkSession, data_dir: str) -> DataFrame:
     t, reduced = _inputs(spark, data_dir)
     return TG.unknown_tag_names(reduced, t.tags)

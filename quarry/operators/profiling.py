@@ -2,8 +2,8 @@
 
 One aggregate over the table measures every column (non-NULL count, minimum,
 distinct estimate, text values that parse as numbers or booleans); a second
-grouped pass counts values only for columns with few distinct values. The
-rules below then turn the small profile into suggestions, each with code that
+grouped pass counts values exactly, but only for columns with few distinct values
+by that estimate, which is taken with room for its error. The rules below then turn the small profile into suggestions, each with code that
 builds the constraint with :mod:`quarry.operators.quality`.
 
 ``p`` is a share of the ``n`` rows and ``lower(p) = p - 1.96 * sqrt(p (1 - p) / n)``,
@@ -98,7 +98,7 @@ def suggest(df: DataFrame, table_name: str, exact_distinct: bool = False) -> Dat
     """Suggested constraints for every column of ``df``: ``(table_name, column_name, rule, description, code)``."""
     prof = profile(df, exact_distinct)
     cat_cols = [p["column"] for p in prof
-                if 0 < p["distinct"] <= MAX_CATEGORIES
+                if 0 < p["distinct"] <= 2 * MAX_CATEGORIES
                 and isinstance(p["type"], (T.StringType, *_INTEGRAL))]
     hist = histograms(df, cat_cols)
     rows = []
@@ -117,7 +117,7 @@ def suggest(df: DataFrame, table_name: str, exact_distinct: bool = False) -> Dat
             rows.append((table_name, c, "non_negative", f"'{c}' has no negative values", f'is_non_negative("{c}")'))
         if nn == n and abs(p["distinct"] - n) <= 0.08 * n:
             rows.append((table_name, c, "unique", f"'{c}' is unique", f'is_unique("{c}")'))
-        if c in hist and hist[c]:
+        if 0 < len(hist.get(c, [])) <= MAX_CATEGORIES:
             values = hist[c]
             singles = sum(1 for _, k in values if k == 1) / len(values)
             names = [v for v, _ in values]

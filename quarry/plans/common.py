@@ -38,6 +38,12 @@ def answers(reduced: DataFrame) -> DataFrame:
     return reduced.where(F.col("PostTypeId") == ANSWER)
 
 
+def awaiting_answers(reduced: DataFrame) -> DataFrame:
+    """The questions that are not closed and have no answer among the posts."""
+    answered = answers(reduced).where(F.col("ParentId").isNotNull()).select(F.col("ParentId").alias("Id"))
+    return questions(reduced).where(F.col("ClosedDate").isNull()).join(answered, "Id", "left_anti")
+
+
 def question_names(reduced: DataFrame, tags: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(Id, TagName, *keep)`` for questions: their distinct tokens that are known tag names."""
     return post_tag_names(questions(reduced), tags, keep=keep)

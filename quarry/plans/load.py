@@ -28,7 +28,7 @@ from quarry import schemas
 from quarry.operators.bridge import tag_bridge
 from quarry.operators.versions import reduce_posts
 from quarry.plans import quality as Q
-from quarry.plans.common import answers, questions
+from quarry.plans.common import awaiting_answers
 from quarry.sources.warehouse import Warehouse, read_staged, stage
 from quarry.sources.xml_files import load_dump
 
@@ -236,9 +236,7 @@ WHERE PostTypeId = 1 AND ClosedDate IS NULL
 
 def open_questions(reduced: DataFrame) -> DataFrame:
     """Open questions (no ClosedDate) that have no answer among the posts."""
-    answered = answers(reduced).where(F.col("ParentId").isNotNull()).select(F.col("ParentId").alias("Id"))
-    qs = questions(reduced).where(F.col("ClosedDate").isNull())
-    return qs.join(answered, "Id", "left_anti").select("Id", "Title", "Tags", "CreationDate", "Score")
+    return awaiting_answers(reduced).select("Id", "Title", "Tags", "CreationDate", "Score")
 
 
 def open_questions_table(reduced: DataFrame, warehouse: Warehouse) -> DataFrame:

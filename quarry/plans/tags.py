@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions.tags import WELL_FORMED_PATTERN, has_tag, token_list, token_names
 from quarry.operators.bridge import known_names, post_tokens, tag_bridge
 from quarry.operators.quantiles import exact_median, lower_quantile
-from quarry.plans.common import (answers, month_start, question_names, questions, ratio,
+from quarry.plans.common import (answers, awaiting_answers, month_start, question_names, questions, ratio,
                                  seconds_between, with_reduced)
 
 BRIDGE_SQL = """
@@ -98,17 +98,48 @@ def name_pairs(names: DataFrame) -> DataFrame:
     return per_q.where(F.size("n") >= 2).select("Id", F.explode(pairs).alias("p")).select("Id", "p.tag_a", "p.tag_b")
 
 
-def tag_cooccurrence(reduced: DataFrame, tags: DataFrame) -> DataFrame:
-    """Questions per unordered pair of names, with the Jaccard overlap of their question sets."""
+def _shared_use(reduced: DataFrame, tags: DataFrame) -> DataFrame:
+    """Questions per unordered pair of names, their Jaccard overlap, and the questions ``na`` and ``nb`` of each."""
     names = question_names(reduced, tags)
     per_name = names.groupBy("TagName").agg(F.count(F.lit(1)).alias("n"))
     pairs = name_pairs(names).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("questions"))
-    small = per_name
-    pa = small.select(F.col("TagName").alias("tag_a"), F.col("n").alias("na"))
-    pb = small.select(F.col("TagName").alias("tag_b"), F.col("n").alias("nb"))
-    out = pairs.join(pa, "tag_a").join(pb, "tag_b")
-    return out.select("tag_a", "tag_b", "questions",
-                      (F.col("questions") / (F.col("na") + F.col("nb") - F.col("questions"))).alias("jaccard"))
+    pa = per_name.select(F.col("TagName").alias("tag_a"), F.col("n").alias("na"))
+    pb = per_name.select(F.col("TagName").alias("tag_b"), F.col("n").alias("nb"))
+    return pairs.join(pa, "tag_a").join(pb, "tag_b").withColumn(
+        "jaccard", F.col("questions") / (F.col("na") + F.col("nb") - F.col("questions")))
+
+
+def tag_cooccurrence(reduced: DataFrame, tags: DataFrame) -> DataFrame:
+    """Questions per unordered pair of names, with the Jaccard overlap of their question sets."""
+    return _shared_use(reduced, tags).select("tag_a", "tag_b", "questions", "jaccard")
+
+
+TAG_SYNONYM_CANDIDATES_SQL = """
+WITH qn AS (
+  SELECT DISTINCT q.Id, x.TagName
+  FROM clean_posts q, unnest(regexp_extract_all(q.Tags, '<([^<>]*)>', 1)) AS x(TagName)
+  WHERE q.PostTypeId = 1 AND x.TagName IN (SELECT TagName FROM clean_tags)
+),
+per_name AS (SELECT TagName, count(*) AS n FROM qn GROUP BY TagName),
+pairs AS (
+  SELECT x.TagName AS tag_a, y.TagName AS tag_b, count(*) AS questions
+  FROM qn x JOIN qn y ON x.Id = y.Id AND x.TagName < y.TagName GROUP BY 1, 2
+)
+SELECT tag_a, tag_b, questions, questions::DOUBLE / (a.n + b.n - questions) AS jaccard,
+       levenshtein(tag_a, tag_b)::INT AS distance, CASE WHEN b.n > a.n THEN tag_b ELSE tag_a END AS keep
+FROM pairs JOIN per_name a ON a.TagName = tag_a JOIN per_name b ON b.TagName = tag_b
+WHERE questions::DOUBLE / (a.n + b.n - questions) >= 0.5 AND levenshtein(tag_a, tag_b) <= 2"""
+
+
+def tag_synonym_candidates(posts: DataFrame, tags: DataFrame, overlap: float = 0.5, distance: int = 2) -> DataFrame:
+    """Pairs of names that stand on mostly the same questions and differ in at most ``distance`` characters.
+
+    ``keep`` is the name that more questions carry, or the first in order. ``posts`` has one row per Id.
+    """
+    alike = _shared_use(posts, tags).where(F.col("jaccard") >= overlap)
+    apart = alike.withColumn("distance", F.levenshtein("tag_a", "tag_b")).where(F.col("distance") <= distance)
+    return apart.select("tag_a", "tag_b", "questions", "jaccard", "distance",
+                        F.when(F.col("nb") > F.col("na"), F.col("tag_b")).otherwise(F.col("tag_a")).alias("keep"))
 
 
 # --------------------------------------------------------------------------- trends
@@ -327,6 +358,32 @@ def top_answerers_by_tag(reduced: DataFrame, tags: DataFrame, top: int = 10) ->
     return ranked.select("TagName", "rank", "OwnerUserId", "answers", "total_score", "accepted")
 
 
+QUESTION_EXPERT_ROUTING_SQL = with_reduced(f"""
+, experts AS ({TOP_ANSWERERS_BY_TAG_SQL}),
+waiting AS (SELECT Id, OwnerUserId AS author FROM q
+            WHERE ClosedDate IS NULL AND Id NOT IN (SELECT ParentId FROM a WHERE ParentId IS NOT NULL)),
+candidates AS (
+  SELECT w.Id AS question_id, e.OwnerUserId, sum(e.total_score)::BIGINT AS points, count(*) AS matched_tags
+  FROM waiting w JOIN qn ON qn.Id = w.Id JOIN experts e ON e.TagName = qn.TagName
+  WHERE w.author IS DISTINCT FROM e.OwnerUserId GROUP BY 1, 2
+)
+SELECT question_id, row_number() OVER (PARTITION BY question_id ORDER BY points DESC, OwnerUserId)::INT AS rank,
+       OwnerUserId, points, matched_tags
+FROM candidates QUALIFY rank <= 5""")
+
+
+def question_expert_routing(reduced: DataFrame, tags: DataFrame, top: int = 5) -> DataFrame:
+    """For each open question without answers, the ``top`` users with the best record under its tags, its author aside."""
+    experts = top_answerers_by_tag(reduced, tags).select("TagName", F.col("OwnerUserId").alias("expert"), "total_score")
+    names = question_names(awaiting_answers(reduced), tags, keep=("OwnerUserId",))
+    candidates = (names.join(experts, "TagName").where(~F.col("OwnerUserId").eqNullSafe(F.col("expert")))
+                  .groupBy(F.col("Id").alias("question_id"), F.col("expert").alias("OwnerUserId"))
+                  .agg(F.sum("total_score").alias("points"), F.count(F.lit(1)).alias("matched_tags")))
+    best = Window.partitionBy("question_id").orderBy(F.col("points").desc(), "OwnerUserId")
+    return candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+        "question_id", "rank", "OwnerUserId", "points", "matched_tags")
+
+
 # --------------------------------------------------------------------------- tag list hygiene
 
 UNKNOWN_TAG_NAMES_SQL = with_reduced("""

@@ -10,7 +10,7 @@ import duckdb
 def run_sql(sql: str, data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("posts", "tags", "post_xml"):
+    for t in ("posts", "tags", "post_xml", "clean_posts", "clean_tags"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)
     return [d[0] for d in cur.description], cur.fetchall()

@@ -25,6 +25,8 @@ CASES = {
     "code_share_by_tag": TG.CODE_SHARE_BY_TAG_SQL,
     "top_questions_by_views": TG.TOP_QUESTIONS_BY_VIEWS_SQL,
     "top_answerers_by_tag": TG.TOP_ANSWERERS_BY_TAG_SQL,
+    "question_expert_routing": TG.QUESTION_EXPERT_ROUTING_SQL,
+    "tag_synonym_candidates": TG.TAG_SYNONYM_CANDIDATES_SQL,
     "unknown_tag_names": TG.UNKNOWN_TAG_NAMES_SQL,
     "unused_tags": TG.UNUSED_TAGS_SQL,
     "tag_case_conflicts": TG.TAG_CASE_CONFLICTS_SQL,
@@ -70,6 +72,7 @@ def test_matches_reference_on_odd_tables(spark, odd, name):
 
 
 @pytest.mark.parametrize("name", ["tag_bridge", "tag_popularity", "tag_cooccurrence", "score_summary_by_tag",
+                                  "question_expert_routing", "tag_synonym_candidates",
                                   "user_post_sequence", "duplicate_post_versions", "key_violations"])
 def test_matches_reference_on_sf001(spark, sf001, name):
     assert_matches(getattr(jobs, name)(spark, sf001), CASES[name], sf001)
