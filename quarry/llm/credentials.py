@@ -21,9 +21,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: Strings of letters, digits and the signs of base64 that are long enough to judge.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
-#: What looks random but identifies public things: UUIDs, digests in hex, and dates or plain numbers.
-KNOWN = re.compile(r"[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}"
+#: What looks random but identifies public things: UUIDs, digests in hex or with the name of their kind, points in time
+#: and plain numbers.
+KNOWN = re.compile(r"(?:md5|sha(?:1|224|256|384|512))[-_/].*|[0-9]{4}-?[0-9]{2}-?[0-9]{2}[T_-][0-9_-]*Z?|[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}"
                    r"|[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}|[0-9+/_=-]+")
+#: A part of a path or a name: letters of one case, perhaps with a capital first, and a short number.
+PART = re.compile(r"([A-Z]?[a-z]*|[A-Z]+)[0-9]{0,4}")
 #: Words and names take more characters a token than this, random strings fewer.
 CHARS_PER_TOKEN = 2.0
 #: The split of a text before the merges of the rank files.
@@ -46,6 +49,15 @@ def _encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def looks_random(word: str, vocabulary: str) -> bool:
+    """Whether ``word`` has too few characters per token; paths and names of several parts are judged by their letters."""
+    parts = [PART.fullmatch(part) for part in re.split("[/_-]+", word.rstrip("="))]
+    if len(parts) > 1 and all(parts):
+        letters = [part[1] for part in parts if part[1]]
+        return sum(map(len, letters)) < CHARS_PER_TOKEN * len(_encoding(vocabulary).encode_ordinary(" " + " ".join(letters)))
+    return len(word) < CHARS_PER_TOKEN * len(_encoding(vocabulary).encode_ordinary(word))
+
+
 def find_secrets(text: str, vocabulary: str) -> list[tuple[int, int, int]]:
     """All ``(start, kind, end)`` of ``text`` in order, in code points, with kinds as numbered in ``KINDS``."""
     spans = []
@@ -56,14 +68,11 @@ def find_secrets(text: str, vocabulary: str) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(spans)
+    known, reached = sorted(spans, reverse=True), 0
     for m in CANDIDATE.finditer(text):
-        word = m[0]
-        if KNOWN.fullmatch(word):
-            continue
-        if any(a <= m.start() and m.end() <= b + 2 for a, _, b in known):
-            continue
-        if len(word) < CHARS_PER_TOKEN * len(_encoding(vocabulary).encode_ordinary(word)):
+        while known and known[-1][0] <= m.start():
+            reached = max(reached, known.pop()[2])
+        if m.end() > reached + 2 and not KNOWN.fullmatch(m[0]) and looks_random(m[0], vocabulary):
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
@@ -72,8 +81,8 @@ def secret_spans(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Find passwords, access keys, long hex strings and other random strings in each text of ``docs``.
 
     Known patterns give the kinds ``assign`` (a key word, a sign and a value of six or more characters),
-    ``access`` and ``hex``. The kind ``random`` is any other string whose characters per token under a
-    tiktoken vocabulary are too few for language, unless it is a UUID, a digest,
+    ``access`` and ``hex``. The kind ``random`` is any other string of 16 characters or more whose characters per
+    token under a tiktoken vocabulary are too few for language, unless it is a UUID, a digest, a point in time,
     a number or part of a span of another kind.
     Returns per row ``doc_id`` and ``spans``, an array of ``(start, end, kind)`` in code points, by start.
     NULL and empty texts have none; repeated rows are returned each.

@@ -1,8 +1,10 @@
+import base64
 import hashlib
 import random
+import re
 import string
 
-from quarry.llm.credentials import default_vocabulary, find_secrets, secret_report
+from quarry.llm.credentials import ASSIGN, default_vocabulary, find_secrets, secret_report
 from tests.llm.made_up import documents, sentences
 
 # All credentials here are made up for the tests.
@@ -42,3 +44,37 @@ def test_random_letters_of_one_case():
 def test_repeated_rows_and_empty_table(spark):
     assert secret_report(documents(spark, [(1, ACCESS), (1, ACCESS), (None, ACCESS)]), default_vocabulary()).where("n_access = 1").count() == 3
     assert secret_report(documents(spark, []), default_vocabulary()).count() == 0
+
+
+def test_public_identifiers_and_random_strings_of_several_parts():
+    digest = base64.b64encode(hashlib.sha256(b"x").digest()).decode()
+    public = [f"sha256-{digest}", "2027-01-10T13-58-38Z", "20270110T135838Z", "docs/v1_2/api_ref-3", "src/main/resources/config2", "MAX_RETRY_COUNT_LIMIT"]
+    assert {text: find_secrets(text, default_vocabulary()) for text in public} == {text: [] for text in public}
+    for text in ("kqzx-vbnw-jfpt-wqzk", "xK9f-Q2vLz7_Rt4WmB8nYc3H", digest):
+        assert find_secrets(text, default_vocabulary()) == [(0, 3, len(text))], text
+
+
+def by_definition(text: str) -> list[tuple[int, int, int]]:
+    """The known patterns, one position after the other, without shortcuts."""
+    found = []
+    for kind, pattern, least in ((0, ASSIGN, 6), (1, re.compile("AKIA([A-Z0-9]+)"), 16), (2, re.compile("([0-9a-f]+)"), 24)):
+        at = 0
+        while at < len(text):
+            m = pattern.match(text, at)
+            if m and len(m[m.re.groups]) >= least:
+                found.append((m.start(), kind, m.end()))
+            at = m.end() if m else at + 1
+    return sorted(found)
+
+
+def test_known_patterns_equal_a_plain_search():
+    draw = random.Random(3)
+    pieces = ["password", "Token", "api_key", "apikey", "=", ":", " ", "'", '"', "AKIA", "Q7", "0af3" * 3, "b1" * 5, "x", ".", "é", "secret", "\n"]
+    for _ in range(3000):
+        text = "".join(draw.choices(pieces, k=draw.randint(1, 25)))
+        assert [s for s in find_secrets(text, default_vocabulary()) if s[1] < 3] == by_definition(text), text
+
+
+def test_a_long_text_with_many_keys():
+    text = " ".join(f"token={i:06d} {RANDOM}" for i in range(20_000))
+    assert len(find_secrets(text, default_vocabulary())) == 40_000
