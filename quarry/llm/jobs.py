@@ -39,7 +39,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaked_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold passages of the benchmark items."""
-    return benchmark_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return benchmark_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), short_items=True)
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
