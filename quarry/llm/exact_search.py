@@ -21,21 +21,43 @@ BLOCK = 4096
 #: Vectors scored at once.
 ROWS = 1024
 BINS = 256
+HIGHEST = 2 ** 63 - 1
 #: A histogram is refined until no more than so many scores reach the bin of the k-th one, or bins hold one value.
 ENOUGH = 64
 
 
 def scaled(x: np.ndarray) -> np.ndarray:
-    """``floor(SCALE * x)``, held within bounds that keep every score inside 64 bits."""
-    most = float(int((2 ** 62 / x.shape[1]) ** 0.5))
-    return np.clip(np.floor(SCALE * x), -most, most)
+    """``floor(SCALE * x)``, exact as doubles."""
+    return np.floor(SCALE * x)
+
+
+def wrapped(x: np.ndarray) -> np.ndarray:
+    """Whole doubles of any size as 64-bit integers, modulo 2**64."""
+    rest = np.fmod(x, 2.0 ** 64)
+    return np.where(rest >= 2.0 ** 63, rest - 2.0 ** 64, np.where(rest < -2.0 ** 63, rest + 2.0 ** 64, rest)).astype(np.int64)
 
 
 def scores(x: np.ndarray, q: np.ndarray) -> np.ndarray:
-    """The exact inner product of every row of ``x`` with every row of ``q``, in the fastest type that holds it."""
-    reach = float(np.sqrt((x * x).sum(axis=1).max() * (q * q).sum(axis=1).max()))
-    kind = np.float32 if reach < 2 ** 23 else np.float64 if reach < 2 ** 52 else np.int64
-    return (x.astype(kind) @ q.astype(kind).T).astype(np.int64)
+    """The exact inner product of every row of ``x`` with every row of ``q``, in the fastest type that holds it.
+
+    Products outside 64 bits become the nearest 64-bit integer.
+    """
+    long_x, long_q = (np.sqrt((v * v).sum(axis=1)) for v in (x, q))
+    reach = float(long_x.max() * long_q.max())
+    if reach < 2 ** 52:
+        kind = np.float32 if reach < 2 ** 23 else np.float64
+        return (x.astype(kind) @ q.astype(kind).T).astype(np.int64)
+    # Integer sums wrap around, so they are right wherever the product itself fits.
+    exact = wrapped(x) @ wrapped(q).T
+    if reach < 2 ** 62:
+        return exact
+    near = x @ q.T
+    exact[near >= 2.0 ** 63], exact[near < -2.0 ** 63] = HIGHEST, -HIGHEST - 1
+    error = np.outer(long_x, long_q) * (x.shape[1] + 2) * 2.0 ** -52
+    for row, query in np.argwhere(np.abs(np.abs(near) - 2.0 ** 63) <= error):
+        product = sum(int(a) * int(b) for a, b in zip(x[row], q[query]))
+        exact[row, query] = min(max(product, -HIGHEST - 1), HIGHEST)
+    return exact
 
 
 def place(histogram: np.ndarray, need: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,8 +78,10 @@ class Block:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, longest: float):
         order = np.argsort(ids)
         self.ids, self.vectors, self.k = ids[order], scaled(vectors[order]), k
-        reach = np.ceil(np.sqrt((self.vectors ** 2).sum(axis=1)) * longest * (1 + 1e-9)).clip(1, 2.0 ** 62).astype(np.int64)
-        self.low, self.width = -reach, 2 * reach // BINS + 1
+        reach = np.ceil(np.sqrt((self.vectors ** 2).sum(axis=1)) * longest * (1 + 1e-9)).clip(1)
+        fits = reach < 2.0 ** 63
+        self.high = np.where(fits, np.where(fits, reach, 0).astype(np.int64), HIGHEST)
+        self.low, self.width = -self.high - ~fits, self.high // (BINS // 2) + 1
         self.need = np.full(len(ids), k)
         self.open = np.ones(len(ids), bool)
 
@@ -78,16 +102,17 @@ class Block:
         Bins below the one with the task's own k-th score are left out: the k-th score of all cannot lie there.
         """
         asked = np.flatnonzero(self.open)
-        low, width, need = self.low[asked], self.width[asked], self.need[asked]
-        least, seen = low.copy(), np.zeros((len(asked), BINS), np.int64)
+        low, high, width, need = self.low[asked], self.high[asked], self.width[asked], self.need[asked]
+        lowest, seen = np.zeros(len(asked), np.int64), np.zeros((len(asked), BINS), np.int64)
         for _, found, own in self.scored(batches, asked):
-            inside = (found >= least) & (found - low < width * BINS)
+            inside = (found >= low + lowest * width) & (found <= high)
             inside[own[0], own[1]] = False
             row, query = np.nonzero(inside)
-            bins = (found[row, query] - low[query]) // width[query]
+            # Unsigned, as a range can be wider than the highest signed integer.
+            bins = ((found[row, query] - low[query]).view(np.uint64) // width[query].view(np.uint64)).astype(np.int64)
             seen += np.bincount(query * BINS + bins, minlength=seen.size).reshape(seen.shape)
-            least = low + np.maximum(place(seen, need)[0], 0) * width
-        seen[np.arange(BINS) < ((least - low) // width)[:, None]] = 0
+            lowest = np.maximum(place(seen, need)[0], 0)
+        seen[np.arange(BINS) < lowest[:, None]] = 0
         query, bins = np.nonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(asked[query]), pa.array(bins), pa.array(seen[query, bins])], ["query", "bin", "n"])
 
@@ -102,6 +127,9 @@ class Block:
         reached = self.k - self.need + above + seen[np.arange(len(at)), np.maximum(at, 0)]
         self.need = np.where(go, self.need - above, self.need)
         self.low = np.where(go, self.low + at * self.width, self.low)
+        # The last bin of a range can reach beyond it, to scores that are already counted as higher ones.
+        left = (self.high - self.low).view(np.uint64)
+        self.high = np.where(go, self.low + np.minimum(left, (self.width - 1).view(np.uint64)).view(np.int64), self.high)
         self.open = go & (self.width > 1) & (reached > max(ENOUGH, self.k))
         self.width = np.where(self.open, -(-self.width // BINS), self.width)
         self.low[few] = -2 ** 63
@@ -114,7 +142,7 @@ class Block:
             reached[own[0], own[1]] = False
             row, query = np.nonzero(reached)
             kept = np.hstack([kept, np.stack([query, names[row], found[row, query]])])
-            kept = kept[:, np.lexsort([kept[1], -kept[2], kept[0]])]
+            kept = kept[:, np.lexsort([kept[1], ~kept[2], kept[0]])]
             first = np.searchsorted(kept[0], kept[0])
             kept = kept[:, np.arange(kept.shape[1]) - first < self.k]
         yield pa.RecordBatch.from_arrays([pa.array(self.ids[kept[0]]), pa.array(kept[1]), pa.array(kept[2])], ["query_id", "vec_id", "score"])
@@ -135,7 +163,7 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Data
 
     Vectors that are NULL, empty, hold NULL or non-finite numbers or are of an unusual length take no part, nor do
     rows without ``vec_id``. Of queries with one ``vec_id``, the vector that sorts first is asked; vectors that
-    share a ``vec_id`` are candidates of their own. Scaled components beyond 2**31 / sqrt(length) count as that bound.
+    share a ``vec_id`` are candidates of their own. Scores outside 64 bits count as the nearest 64-bit integer.
     """
     spark = vectors.sparkSession
     schema = "query_id bigint, vec_id bigint, score bigint"
@@ -149,7 +177,7 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Data
     if not blocks:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     known = known.where(F.size("embedding") == facts["dims"])
-    longest = min(SCALE * facts["square"] ** 0.5 + facts["dims"] ** 0.5, 2.0 ** 31)
+    longest = SCALE * facts["square"] ** 0.5 + facts["dims"] ** 0.5
     asked = stored(asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")), "blocks", "block")
     out = f"{checkpoint_dir(spark)}/highest-{uuid.uuid4().hex}"
 

@@ -48,3 +48,20 @@ def test_few_equal_huge_and_no_vectors(spark):
     assert result(highest_products(few, few.where("false"))) == []
     alone = few.where("vec_id = 0")
     assert result(highest_products(alone, alone)) == []
+
+
+def test_equals_brute_force_with_a_crowd_of_like_vectors(spark):
+    random = np.random.default_rng(1)
+    rows = [(i, v.tolist()) for i, v in enumerate(random.normal(size=8) / 4 + random.normal(size=(3000, 8)) / 300)]
+    frame = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA).repartition(3)
+    assert result(highest_products_of_every(frame, 100)) == brute_force(rows, 100, 5)
+
+
+def test_equals_brute_force_with_large_components(spark):
+    random = np.random.default_rng(2)
+    x = random.normal(size=(300, 8))
+    x[np.arange(300), random.integers(0, 8, 300)] = random.choice([1e7, -1.1e7, 3e6], 300)
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    assert max(abs(s) for *_, s in brute_force(rows, 50, 5)) > 2 ** 62
+    frame = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
+    assert result(highest_products_of_every(frame)) == brute_force(rows, 50, 5)
