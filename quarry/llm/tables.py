@@ -1,20 +1,5 @@
 """Intermediate tables in the cluster's shared folder."""
 
-from __future__ import annotations
+from quarry.sources.tables import stored
 
-import uuid
-
-from pyspark.sql import DataFrame
-
-from quarry.session import checkpoint_dir
-
-
-def stored(df: DataFrame, name: str, *by: str) -> DataFrame:
-    """``df`` written to the session's shared folder, in a folder for each value of the columns ``by``, and read back.
-
-    This cuts the lineage, survives lost executors, takes less room than a checkpoint, and tells Spark
-    the table's size, by which it decides whether a join may send it to every task.
-    """
-    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path, partitionBy=list(by) or None)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

@@ -7,6 +7,9 @@ hold out the questions whose Id ends in 0 and train on the rest.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -19,6 +22,7 @@ from quarry.functions.tags import token_names
 from quarry.functions.text import plain_text, word_set
 from quarry.operators.similarity import similar_pairs
 from quarry.plans.common import question_names, questions
+from quarry.sources.tables import stored
 
 
 
@@ -99,16 +103,53 @@ def question_closure_predictor(reduced: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- tag recommender
 
-def _words(df: DataFrame) -> DataFrame:
-    text = F.concat_ws(" ", F.coalesce(F.col("Title"), F.lit("")), plain_text(F.coalesce(F.col("Body"), F.lit(""))))
-    return df.select("Id", F.explode(word_set(text)).alias("word"))
+#: Votes and questions that one task of the recommender holds at once.
+VOTES, QUESTIONS = 2_000_000, 40_000
 
 
-def _title_tokens(df: DataFrame) -> DataFrame:
-    """Whitespace-separated title pieces without trailing punctuation (tag names keep their dots and dashes)."""
+def _question_words() -> F.Column:
+    """The distinct words of a question's title and body."""
+    return word_set(F.concat_ws(" ", F.coalesce(F.col("Title"), F.lit("")), plain_text(F.coalesce(F.col("Body"), F.lit("")))))
+
+
+def _title_pieces() -> F.Column:
+    """Whitespace-separated title pieces without trailing punctuation (tag names keep their dots and dashes).
+
+    Each begins with a colon, which no word holds.
+    """
     pieces = F.split(F.coalesce(F.col("Title"), F.lit("")), r"\s+")
-    cleaned = F.transform(pieces, lambda p: F.regexp_replace(p, r"[?!.,;:]+$", ""))
-    return df.select("Id", F.explode(F.array_distinct(cleaned)).alias("TagName"))
+    return F.array_distinct(F.transform(pieces, lambda p: F.concat(F.lit(":"), F.regexp_replace(p, r"[?!.,;:]+$", ""))))
+
+
+def _best_tags(asked: pa.Table, votes: pa.Table, k: int) -> pa.Table:
+    """The ``k`` tag names with the highest summed votes for each question of ``(Id, words)``."""
+    names, tag = np.unique(votes["TagName"].to_numpy(), return_inverse=True)
+    order = np.argsort(tag, kind="stable")
+    known = pc.unique(votes["word"])
+    word = pc.index_in(votes["word"], known).to_numpy()[order]
+    order = order[np.argsort(word, kind="stable")]
+    tag, vote = tag[order], votes["v"].to_numpy()[order]
+    first = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(known)))])
+    words = asked["words"].combine_chunks()
+    found = pc.fill_null(pc.index_in(words.flatten(), known), -1).to_numpy()
+    ends = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])
+    rows, best, scores = [], [], []
+    for row, (start, end) in enumerate(zip(ends[:-1], ends[1:])):
+        at = found[start:end]
+        at = at[at >= 0]
+        if not len(at):
+            continue
+        cast = np.concatenate([np.arange(first[i], first[i + 1]) for i in at])
+        score = np.bincount(tag[cast], vote[cast], len(names))
+        least = np.partition(score, -k)[-k] if len(score) > k else 0
+        top = np.flatnonzero((score >= least) & (score > 0))
+        top = top[np.lexsort([top, -score[top]])][:k]
+        rows.append(np.full(len(top), row))
+        best.append(top)
+        scores.append(score[top])
+    rows, best, scores = (np.concatenate(x) if x else np.zeros(0, int) for x in (rows, best, scores))
+    return pa.table({"Id": asked["Id"].take(pa.array(rows)), "TagName": pa.array(names[best], pa.string()),
+                     "score": pa.array(scores.astype(float))})
 
 
 def tag_recommender(reduced: DataFrame, tags: DataFrame, k: int = 3, title_boost: float = 100.0,
@@ -123,27 +164,38 @@ def tag_recommender(reduced: DataFrame, tags: DataFrame, k: int = 3, title_boost
     when the tag's name is a piece of its title. The best ``k`` are suggested,
     topped up with the most frequent training tags when fewer are found.
     """
-    labels = question_names(reduced, tags)
-    labelled = questions(reduced).join(labels.select("Id").distinct(), "Id", "left_semi")
+    spark = reduced.sparkSession
+    names = question_names(reduced, tags).groupBy("Id").agg(F.collect_list("TagName").alias("names"))
+    labelled = stored(questions(reduced).join(names, "Id").select(
+        "Id", "names", _question_words().alias("words"), _title_pieces().alias("pieces")), "questions")
     train, held = labelled.where(~held_out()), labelled.where(held_out())
-    train_labels = labels.join(train.select("Id"), "Id", "left_semi")
     n_train = float(train.count())
-    tag_freq = train_labels.groupBy("TagName").agg(F.count(F.lit(1)).alias("ct"))
-    train_words = _words(train)
+    tag_freq = train.select(F.explode("names").alias("TagName")).groupBy("TagName").agg(F.count(F.lit(1)).alias("ct"))
+    train_words = train.select("names", F.explode("words").alias("word"))
     word_freq = train_words.groupBy("word").agg(F.count(F.lit(1)).alias("cw")).withColumn(
         "idf", F.log(F.lit(n_train) / F.col("cw"))).where((F.col("cw") >= 2) & (F.col("idf") >= min_idf))
-    pair = train_words.join(train_labels, "Id").groupBy("word", "TagName").agg(F.count(F.lit(1)).alias("cwt"))
+    pair = train_words.select("word", F.explode("names").alias("TagName")).groupBy("word", "TagName").agg(
+        F.count(F.lit(1)).alias("cwt"))
     votes = pair.where(F.col("cwt") >= min_pair_count).join(word_freq, "word").select(
         "word", "TagName", (F.col("cwt") / F.col("cw") * F.col("idf")).alias("v"))
-    by_words = _words(held).join(votes, "word").groupBy("Id", "TagName").agg(F.sum("v").alias("score"))
-    known = tag_freq.select("TagName")
-    by_title = _title_tokens(held).join(known, "TagName", "left_semi").select(
-        "Id", "TagName", F.lit(title_boost).alias("score"))
+    # A piece of a title votes for the tag of that name.
+    votes = stored(votes.unionByName(tag_freq.select(
+        F.concat(F.lit(":"), "TagName").alias("word"), "TagName", F.lit(title_boost).alias("v"))), "votes")
+    # Common words vote for most tags. So some questions and all votes for some tags meet in one task, which sums
+    # the votes on the spot: only the best tags of each question leave it, not a row for each word and tag.
+    blocks, parts = -(-votes.count() // VOTES), -(-held.count() // QUESTIONS)
+    if not blocks or not parts:
+        return spark.createDataFrame([], "Id bigint, suggested array<string>")
+    asked = held.select("Id", F.concat("words", "pieces").alias("words"), F.pmod(F.xxhash64("Id"), F.lit(parts)).alias("part"),
+                        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    cast = votes.select("*", F.pmod(F.xxhash64("TagName"), F.lit(blocks)).cast("int").alias("block"),
+                        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))).alias("part"))
+    found = asked.groupBy("block", "part").cogroup(cast.groupBy("block", "part")).applyInArrow(
+        lambda some, theirs: _best_tags(some, theirs, k), "Id bigint, TagName string, score double")
     top = [(r["TagName"], r["ct"]) for r in tag_freq.orderBy(F.col("ct").desc(), F.col("TagName")).limit(k).collect()]
     fallback = F.array(*[F.struct(F.lit(n).alias("TagName"), F.lit(-1.0 / c).alias("score")) for n, c in top])
     fill = held.select("Id", F.explode(fallback).alias("_f")).select("Id", "_f.TagName", "_f.score")
-    scores = by_words.unionByName(by_title).groupBy("Id", "TagName").agg(F.sum("score").alias("score"))
-    scores = scores.unionByName(fill).groupBy("Id", "TagName").agg(F.max("score").alias("score"))
+    scores = found.unionByName(fill).groupBy("Id", "TagName").agg(F.max("score").alias("score"))
     w = Window.partitionBy("Id").orderBy(F.col("score").desc(), F.col("TagName"))
     best = scores.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     return best.groupBy("Id").agg(F.array_sort(F.collect_list(F.struct("_r", "TagName"))).alias("_s")).select(
@@ -155,8 +207,7 @@ def tag_recommender(reduced: DataFrame, tags: DataFrame, k: int = 3, title_boost
 def question_topic_clusters(reduced: DataFrame, k: int = 20, top_terms: int = 8, seed: int = 7) -> DataFrame:
     """Cluster questions by TF-IDF of their title and body words (k-means); each with its topic's top terms."""
     qs = questions(reduced)
-    text = F.concat_ws(" ", F.coalesce(F.col("Title"), F.lit("")), plain_text(F.coalesce(F.col("Body"), F.lit(""))))
-    docs = qs.select("Id", word_set(text).alias("words"))
+    docs = qs.select("Id", _question_words().alias("words"))
     pipe = Pipeline(stages=[HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
                             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
                             KMeans(k=k, seed=seed, maxIter=20, featuresCol="features", predictionCol="topic")])

@@ -1,7 +1,8 @@
-"""Reading the input tables of a data folder with their declared types."""
+"""Reading the input tables of a data folder with their declared types, and keeping intermediate ones."""
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry import schemas
+from quarry.session import checkpoint_dir
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -28,6 +30,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, name: str, *by: str) -> DataFrame:
+    """``df`` written to the session's shared folder, in a folder for each value of the columns ``by``, and read back.
+
+    This cuts the lineage, survives lost executors, takes less room than a checkpoint, and tells Spark
+    the table's size, by which it decides whether a join may send it to every task.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path, partitionBy=list(by) or None)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Tables:
     """The posts, tags and arrival-line tables of one data folder, and those of a second site whose data is clean."""
 
