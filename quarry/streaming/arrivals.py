@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from quarry import schemas
 from quarry.operators.bridge import post_tag_names
 from quarry.sources import xml_lines as X
+from quarry.sources.tables import stored
 
 DEFAULT_BUCKETS = 64
 
@@ -63,8 +64,9 @@ def upsert_bucketed(batch: DataFrame, path: str, key: str, order: Sequence[str],
     merged = pick_versions(rows, key, order, pick)
     scratch = f"{path.rstrip('/')}_pending/batch={batch_id}"
     merged.write.mode("overwrite").parquet(scratch)
-    (spark.read.parquet(scratch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(path))
+    # A bucket is written by one task: else each task adds a file to every bucket, and the next batch reads them all.
+    (spark.read.schema(merged.schema).parquet(scratch).repartition(buckets, "_bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path))
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame | None:
@@ -93,7 +95,7 @@ def start_dump_ingest(spark: SparkSession, landing: str, state: str, files_per_b
     root = state.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = X.parse_row_lines(batch)
+        parsed = stored(X.parse_row_lines(batch), "parsed")
         parsed.where(F.col(X.CORRUPT).isNotNull()).select(
             "file", "line_no", F.col(X.CORRUPT).alias("text")).write.mode("overwrite").parquet(
             f"{root}/quarantine/batch={batch_id}")

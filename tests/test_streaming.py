@@ -57,3 +57,12 @@ def test_hourly_activity_closes_hours_after_the_watermark(spark, tmp_path):
     S.start_hourly_activity(spark, landing, state, delay="1 hour").awaitTermination()
     got = {(r["hour_start"].hour, r["activity"]) for r in S.hourly_counts(spark, state).collect()}
     assert (10, 2) in got and (10, 3) not in got and (20, 1) in got
+
+
+def test_a_bucket_stays_one_file_however_many_tasks_merge_it(spark, tmp_path):
+    table = str(tmp_path / "table")
+    for batch in range(2):
+        rows = spark.range(2000).selectExpr("id", f"{batch} as version", "repeat(uuid(), 40) as text").repartition(8)
+        S.upsert_bucketed(rows, table, "id", ["version"], batch, buckets=4)
+    assert S.read_bucketed(spark, table).where("version = 1").count() == 2000
+    assert len(list((tmp_path / "table").glob("_bucket=*/*.parquet"))) == 4
