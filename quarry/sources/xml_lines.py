@@ -199,15 +199,16 @@ def unknown_attributes(lines: DataFrame, declared: list[str] = schemas.POSTS_NAM
                                                  F.min("value").alias("sample_value"))
 
 
-def file_verdicts(lines: DataFrame) -> DataFrame:
+def file_verdicts(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Per file: row lines, malformed lines, ``accepted``/``rejected`` and rows loaded.
 
-    A file with any malformed row line is rejected whole.
+    A file with any malformed row line is rejected whole. ``parsed`` is what :func:`parse_row_lines`
+    gives for ``lines``, if the caller has it already.
     """
-    parsed = parse_row_lines(lines)
+    parsed = parse_row_lines(lines) if parsed is None else parsed
     per_file = parsed.groupBy("file").agg(F.count(F.lit(1)).alias("row_lines"),
                                           F.count(CORRUPT).alias("malformed_lines"))
-    files = unique_lines(lines).select("file").distinct()
+    files = lines.select("file").distinct()
     out = files.join(per_file, "file", "left").select(
         "file", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("row_lines", "malformed_lines")])
     accepted = F.col("malformed_lines") == 0

@@ -132,11 +132,12 @@ def start_file_checks(spark: SparkSession, landing: str, state: str, files_per_b
     root = state.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        verdicts = X.file_verdicts(batch)
+        parsed = stored(X.parse_row_lines(batch), "parsed")
+        verdicts = stored(X.file_verdicts(batch, parsed), "verdicts")
         verdicts.withColumn("_file", F.col("file")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("_file").parquet(f"{root}/verdicts")
         accepted = verdicts.where(F.col("status") == "accepted").select("file")  # at most files_per_batch rows
-        rows = X.well_formed_rows(batch).join(F.broadcast(accepted), "file", "left_semi")
+        rows = parsed.drop(X.CORRUPT).join(F.broadcast(accepted), "file", "left_semi")  # these have no malformed lines
         rows.withColumn("_file", F.col("file")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("_file").parquet(f"{root}/staging")
 
