@@ -163,7 +163,7 @@ def start_first_rows(spark: SparkSession, landing: str, state: str, files_per_ba
     root = state.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good = X.well_formed_rows(batch).select("Id", "file", "line_no", "PostTypeId", "CreationDate", "Tags")
+        good = stored(X.well_formed_rows(batch).select("Id", "file", "line_no", "PostTypeId", "CreationDate", "Tags"), "parsed")
         upsert_bucketed(good, f"{root}/first_rows", "Id", FIRST_ORDER, batch_id, "min", buckets)
 
     return _start(arrival_stream(spark, landing, files_per_batch), f"{root}/_checkpoint", handle, available_now)
