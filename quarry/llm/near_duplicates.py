@@ -16,7 +16,8 @@ from quarry.operators.graph import connected_components
 WIDTH = 5
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-#: In buckets of up to so many texts, all that the stars leave unconnected are compared with each other.
+#: In buckets of up to so many texts, all that the stars leave unconnected are compared with each other; in larger ones,
+#: those that share a rare shingle.
 CROWD = 64
 
 _EDGES = (np.arange(BINS, dtype=np.uint64) * np.uint64((1 << 64) // BINS))
@@ -91,16 +92,56 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFram
             .where(both * 100 >= either * round(similarity * 100)).select("a", "b"))
 
 
-def _unconnected(shared: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of texts that share a small bucket, lie in different groups and are close enough in size."""
+def _sharing_rare_shingles(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of ``texts`` of different groups that can be similar enough, whatever buckets they share.
+
+    Two sets that share most of their shingles share one of the first few in any common order. Here, shingles that
+    occur in one group only come first, since they cannot lead to another group, and then the rarest. So texts made from
+    one template meet only if they share more than the template. Where in the two sets a shared shingle stands bounds
+    how much they have in common.
+    """
+    share = round(similarity * 100)
+    sets = docs.select("doc_id", "text").join(texts.select(F.col("node").alias("doc_id")).hint("merge"), "doc_id", "left_semi").mapInArrow(
+        _spell_out, "doc_id bigint, shingles array<bigint>").withColumnRenamed("doc_id", "node").join(texts.hint("merge"), "node")
+    # Rows that share an id are told apart by their sets.
+    rows = stored(sets.select("node", "component", F.xxhash64("shingles").alias("set"), F.size("shingles").cast("bigint").alias("size"),
+                              F.explode("shingles").alias("shingle")), "shingles")
+    across = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low <> high").select("shingle", "n")
+    # The smaller set of a pair has a larger part of it in common than the larger one, so fewer of its shingles are looked up.
+    size = F.col("size")
+    of_smaller, of_larger = (size - F.ceil(size * part / F.lit(whole)) + 1 - F.col("own") for part, whole in ((2 * share, 100 + share), (share, 100)))
+    first = stored(
+        rows.join(across, "shingle").groupBy("node", "component", "set", "size").agg(
+            F.count(F.lit(1)).alias("others"), F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
+        .withColumn("own", size - F.col("others")).where(of_larger > 0)
+        .select("node", "component", "size", "own", F.slice("ordered", F.lit(1), of_larger.cast("int"))["shingle"].alias("shingles")), "rare")
+    first = first.select("node", "component", "size", "own", F.posexplode("shingles").alias("at", "shingle"))
+    smaller, larger = (some.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "own", "at")])
+                       for some, side in ((first.where(F.col("at") < of_smaller), "a"), (first, "b")))
+    rest = F.least(F.expr("size_a - own_a - at_a"), F.expr("size_b - own_b - at_b"))
+    return (smaller.join(larger, "shingle").where("component_a <> component_b and size_a <= size_b")
+            .where((F.col("size_a") * 100 >= F.col("size_b") * share) & (rest * (100 + share) >= F.expr("size_a + size_b") * share))
+            .select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")).distinct())
+
+
+def _unconnected(docs: DataFrame, shared: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of texts that share a bucket, lie in different groups and may be similar enough."""
     groups = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
-    texts = shared.where(F.col("n") <= CROWD).join(groups, "node", "left").select(
-        "bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
-    one, other = (texts.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n_shingles", "component")]) for side in "ab")
+    texts = shared.join(groups, "node", "left").select(
+        "bucket", "n", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    few = texts.where(F.col("n") <= CROWD)
+    one, other = (few.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n_shingles", "component")]) for side in "ab")
     size_a, size_b = F.col("n_shingles_a"), F.col("n_shingles_b")
-    return (one.join(other, "bucket").where("node_a > node_b and component_a <> component_b")
-            .where(F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * round(similarity * 100))
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+    pairs = (one.join(other, "bucket").where("node_a > node_b and component_a <> component_b")
+             .where(F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * round(similarity * 100))
+             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+    many = texts.where(F.col("n") > CROWD)
+    divided = many.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    crowded = stored(many.join(divided, "bucket", "left_semi").select("node", "component").distinct(), "crowded")
+    if not crowded.isEmpty():
+        pairs = pairs.unionByName(_sharing_rare_shingles(docs, crowded, similarity))
+    return pairs.distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
@@ -114,9 +155,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     In each band's bucket, texts are first compared with two centres only: the text that shares most buckets
     with others, which is what near copies were copied from, and the one with the least id. This joins most
     groups. Texts of a bucket that are still in different groups, such as pairs of copies of one template, are then
-    compared with each other if the bucket holds up to ``CROWD`` texts, so pairs grow with the rows, not with
-    their square. A link near the limit can still be missed if all buckets that hold both ends are larger and
-    both are less similar to their centres.
+    compared with each other. If the bucket holds more than ``CROWD`` texts, only those that share one of their rarest
+    shingles are: others cannot be similar enough, so no link between texts of a bucket is missed.
 
     NULL and empty texts, and rows without ``doc_id``, link with nothing and are kept. Rows that share
     a ``doc_id`` are one document of the graph.
@@ -137,7 +177,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     # Copies of a text under other ids are linked with its least id as they are.
     copies = signed.join(texts, same).where("doc_id <> node").select(F.col("doc_id").alias("src"), F.col("node").alias("dst"))
     links = stored(_confirmed(docs, stars, similarity).toDF("src", "dst"), "links")
-    apart = stored(_unconnected(shared, links, similarity), "pairs")
+    apart = stored(_unconnected(docs, shared, links, similarity), "pairs")
     links = links.unionByName(stored(_confirmed(docs, apart, similarity).toDF("src", "dst").unionByName(copies), "links"))
     found = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
     component = F.coalesce("component", "doc_id")

@@ -2,6 +2,8 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from quarry.llm.near_duplicates import near_duplicates
 from tests.llm.made_up import documents, sentences
 
@@ -42,8 +44,10 @@ def test_odd_rows(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_pairs_made_from_one_template(spark):
+@pytest.mark.parametrize("crowd", [64, 4])
+def test_pairs_made_from_one_template(spark, monkeypatch, crowd):
     """All texts share their buckets, but only the two of a pair, and some others by chance, are alike."""
+    monkeypatch.setattr("quarry.llm.near_duplicates.CROWD", crowd)
     draw = random.Random(2)
     template = [f"w{draw.randrange(5000)}" for _ in range(1200)]
 
