@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry import schemas
-from quarry.operators.versions import latest_versions
 from quarry.sources.warehouse import BucketedTable, Warehouse, read_staged, stage
 
 #: The file and line that an arrival version came from are kept to settle ties with versions that arrive later.
@@ -36,9 +35,17 @@ def arrival_versions(rows: DataFrame) -> DataFrame:
 
 
 def distinct_versions(versions: DataFrame) -> DataFrame:
-    """One version per post and date; undated ones are left out."""
-    dated = versions.where("Id is not null and LastActivityDate is not null").withColumn("_at", F.struct("Id", "LastActivityDate"))
-    return latest_versions(dated, "_at", [preference()]).drop("_at")
+    """One version per post and date; undated ones are left out. Dealt by post, as the order of its versions needs it."""
+    at = ["Id", "LastActivityDate"]
+    rest = [c for c in versions.columns if c not in at]
+    best = (versions.where("Id is not null and LastActivityDate is not null").repartition("Id")
+            .groupBy(at).agg(F.max(F.struct(preference().alias("preference"), *rest)).alias("best")))
+    return best.select(*[c if c in at else F.col(f"best.{c}").alias(c) for c in versions.columns])
+
+
+def _in_order(versions: DataFrame) -> DataFrame:
+    order = Window.partitionBy("Id").orderBy("LastActivityDate")
+    return versions.withColumns({"version": F.row_number().over(order), "valid_to": F.lead("LastActivityDate").over(order)})
 
 
 def add_versions(table: BucketedTable, versions: DataFrame) -> int:
@@ -48,8 +55,10 @@ def add_versions(table: BucketedTable, versions: DataFrame) -> int:
     order of merges nor a repeated one makes a difference.
     """
     warehouse = table.warehouse
-    stage(distinct_versions(versions), warehouse.run_dir, "versions")
-    offered = read_staged(warehouse.spark, warehouse.run_dir, "versions")
+    offered = distinct_versions(versions)
+    if not warehouse.exists(table.name):  # all versions are new: they go straight to the table
+        warehouse.commit({table.name: table.rewritten(_in_order(offered), list(range(table.buckets)))})
+        return table.rows().count()
     at = ["Id", "LastActivityDate"]
     known = table.rows().select(*at, preference().alias("known"))
     stage(offered.withColumn("rank", preference()).join(known, at, "left").where("known is null or rank > known").drop("rank", "known"),
@@ -58,9 +67,7 @@ def add_versions(table: BucketedTable, versions: DataFrame) -> int:
     touched = table.touched_by(new)
     if touched:
         kept = table.rows(touched).drop("version", "valid_to").join(new.select(at), at, "left_anti")
-        order = Window.partitionBy("Id").orderBy("LastActivityDate")
-        merged = kept.unionByName(new).withColumns({"version": F.row_number().over(order), "valid_to": F.lead("LastActivityDate").over(order)})
-        warehouse.commit({table.name: table.rewritten(merged, touched)})
+        warehouse.commit({table.name: table.rewritten(_in_order(kept.unionByName(new)), touched)})
     return new.count()
 
 

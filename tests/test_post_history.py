@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -60,6 +61,13 @@ def test_order_and_repetition_make_no_difference(spark, workspace):
     assert {(r.Id, r.version) for r in now.collect()} == {(i, v) for i, d, _, _, v, end in expected if d <= 4 and (end is None or end > 4)}
 
 
+def test_first_versions_are_written_once(spark, workspace):
+    table = post_history_table(Warehouse(spark, workspace), 4)
+    assert add_versions(table, _versions(spark, [(1, 0, 5, None, None), (1, 0, 7, None, None), (2, 1, 3, None, None)], "snapshot")) == 2
+    assert sorted((r.Id, r.Score, r.version) for r in table.rows().collect()) == [(1, 7, 1), (2, 3, 1)]
+    assert not os.path.exists(table.warehouse.run_dir)
+
+
 def test_newest_versions_are_the_merged_posts(spark, odd, workspace):
     t = Tables(spark, odd)
     warehouse = Warehouse(spark, workspace)
