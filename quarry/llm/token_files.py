@@ -62,7 +62,8 @@ def document_starts(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = files.groupBy("block").agg(F.sum("n_tokens").alias("n")).select(
         "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_base"))
-    return files.join(blocks, "block").withColumn("start", F.col("_base") + F.col("block_start")).drop("_base", "block_start", "block")
+    # One row for each block: sent to every task, so that the ids are not shuffled once more.
+    return files.join(F.broadcast(blocks), "block").withColumn("start", F.col("_base") + F.col("block_start")).drop("_base", "block_start", "block")
 
 
 def _checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

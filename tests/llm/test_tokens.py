@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quarry.llm.packing import best_cuts, pack
-from quarry.llm.token_files import token_file_index
+from quarry.llm.token_files import document_starts, token_file_index, write_token_files
 from quarry.llm.tokens import default_tokenizer, word_encoder
 from tests.llm.made_up import documents, sentences
 
@@ -45,6 +45,17 @@ def test_token_files_read_back(spark, encode):
     assert token_file_index(documents(spark, []), default_tokenizer()).count() == 0
 
 
+def test_ids_are_not_shuffled_to_find_where_documents_start(spark, tmp_path, capsys):
+    write_token_files(documents(spark, TEXTS), str(tmp_path / "ids"), default_tokenizer())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        document_starts(spark, str(tmp_path / "ids")).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("size", [64, 4096])
 def test_packing_keeps_every_id_once(spark, encode, size):
     rows = pack(documents(spark, [*TEXTS.items(), (None, "no id")]).coalesce(2), default_tokenizer(), size).collect()
