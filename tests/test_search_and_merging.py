@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from quarry import schemas
+from quarry.operators import set_join
 from quarry.operators.set_join import similar_sets
 from quarry.plans.merging import question_merge_plan
 from quarry.plans.search import lookup, question_search_index, search
@@ -48,6 +49,14 @@ def test_set_join_finds_every_pair(spark, share):
     assert found == pairs | {frozenset((i, least[i])) for i in sets if least[i] != i}
 
 
+def test_sets_that_share_only_a_few_words_are_not_compared(spark):
+    draw = random.Random(3)
+    words = [(i, 9, [f"w{w}" for w in sorted(draw.sample(range(60), 9))]) for i in range(400)]
+    words += [(1000, 8, words[0][2][:8]), (1001, 10, sorted([*words[1][2], "w99"], key=lambda w: int(w[1:])))]
+    pairs = {tuple(r) for r in set_join._may_be_similar(spark.createDataFrame(words, "id bigint, size bigint, words array<string>"), 5, 4).collect()}
+    assert {(1000, 0), (1, 1001)} <= pairs and len(pairs) < 500  # a shared word alone would compare thousands of the pairs
+
+
 def test_merge_plan_follows_chains(spark, workspace):
     titles = {1: "a b c d e", 2: "A, b c d e f!", 3: "b c d e f g", 4: "c d e f g h", 5: "x y z", 6: "z y x x", 7: "x y", 8: "y x", 9: None, 10: "a b c d x y z"}
     scores = {1: 5, 2: 9, 3: 9, 4: 0, 5: 1, 6: 1}
