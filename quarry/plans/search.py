@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +29,24 @@ def _bucket(term: Column) -> Column:
     return F.pmod(F.xxhash64(term), F.lit(BUCKETS)).cast("int")
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(Id, length, term, tf)`` for each term of each text of ``(Id, terms)``, some texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1000):
+            ids, terms = batch.slice(start, 1000).columns
+            length = terms.value_lengths().to_numpy(zero_copy_only=False)
+            found = pa.table({"row": np.repeat(np.arange(len(ids)), length), "term": terms.flatten()}).group_by(["row", "term"]).aggregate(
+                [([], "count_all")])
+            yield from pa.table({"Id": ids.take(found["row"].combine_chunks()), "length": length[found["row"].to_numpy()].astype(np.int64),
+                                 "term": found["term"], "tf": found["count_all"]}).to_batches()
+
+
 def postings(texts: DataFrame, root: str) -> DataFrame:
     """``(term, Id, tf, weight)`` for every term of every text of ``(Id, text)``."""
     spark = texts.sparkSession
     found = texts.select("Id", terms(F.coalesce("text", F.lit(""))).alias("terms"))
-    stage(found.select("Id", F.size("terms").cast("bigint").alias("length"), F.explode("terms").alias("term"))
-          .groupBy("Id", "length", "term").agg(F.count(F.lit(1)).alias("tf")), root, "postings")
+    # A text's terms are counted where it is read: grouping them by text and term would hold those of all texts of a task.
+    stage(found.mapInArrow(_counted, "Id bigint, length bigint, term string, tf bigint"), root, "postings")
     staged = read_staged(spark, root, "postings")
     documents, total = staged.agg(F.count_distinct("Id"), F.sum("tf")).first()
     mean = (total or 0) / max(documents, 1)

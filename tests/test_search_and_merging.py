@@ -11,6 +11,7 @@ import pytest
 from quarry import schemas
 from quarry.operators import set_join
 from quarry.operators.set_join import similar_sets
+from quarry.plans import search as index
 from quarry.plans.merging import question_merge_plan
 from quarry.plans.search import lookup, question_search_index, search
 from quarry.sources.tables import conform
@@ -93,3 +94,17 @@ def test_index_weights_and_pruned_lookups(spark, workspace):
     plan = lookup(warehouse, "sort")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(bucket" in plan and "PushedFilters: [IsNotNull(term), EqualTo(term,sort)]" in plan
     assert search(warehouse, "...").count() == 0
+
+
+def test_terms_are_counted_within_their_text(spark, workspace, monkeypatch):
+    plans, stage = [], index.stage
+
+    def noted(df, root, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, root, name)
+
+    monkeypatch.setattr(index, "stage", noted)
+    texts = spark.createDataFrame([(i, "a b a " * (i % 7)) for i in range(2500)], "Id bigint, text string").coalesce(1)
+    found = {(r.Id, r.term): r.tf for r in index.postings(texts, workspace).collect()}
+    assert found == {(i, t): n * (i % 7) for i in range(2500) if i % 7 for t, n in (("a", 2), ("b", 1))}
+    assert plans and not any("Aggregate" in plan or "Exchange" in plan for plan in plans)
