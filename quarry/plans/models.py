@@ -207,14 +207,14 @@ def tag_recommender(reduced: DataFrame, tags: DataFrame, k: int = 3, title_boost
 def question_topic_clusters(reduced: DataFrame, k: int = 20, top_terms: int = 8, seed: int = 7) -> DataFrame:
     """Cluster questions by TF-IDF of their title and body words (k-means); each with its topic's top terms."""
     qs = questions(reduced)
-    docs = qs.select("Id", _question_words().alias("words"))
+    # Each step of the training goes through all questions again, so their words are taken from the texts once.
+    docs = stored(qs.select("Id", _question_words().alias("words")), "questions")
     pipe = Pipeline(stages=[HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
                             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
                             KMeans(k=k, seed=seed, maxIter=20, featuresCol="features", predictionCol="topic")])
-    assigned = pipe.fit(docs).transform(docs).select("Id", "words", F.col("topic").cast("int").alias("topic"))
-    df_words = assigned.select("topic", F.explode("words").alias("term"))
-    counts = df_words.groupBy("topic", "term").agg(F.count(F.lit(1)).alias("n"))
-    doc_freq = df_words.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    assigned = stored(pipe.fit(docs).transform(docs).select("Id", "words", F.col("topic").cast("int").alias("topic")), "topics")
+    counts = stored(assigned.select("topic", F.explode("words").alias("term")).groupBy("topic", "term").agg(F.count(F.lit(1)).alias("n")), "terms")
+    doc_freq = counts.groupBy("term").agg(F.sum("n").alias("df"))
     lift = counts.join(doc_freq, "term").select("topic", "term", (F.col("n") * F.col("n") / F.col("df")).alias("s"))
     w = Window.partitionBy("topic").orderBy(F.col("s").desc(), F.col("term"))
     terms = lift.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top_terms).groupBy("topic").agg(

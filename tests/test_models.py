@@ -1,6 +1,8 @@
 import math
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from quarry.plans import models
 
 
@@ -31,3 +33,18 @@ def test_tags_are_the_best_by_summed_votes_over_all_parts(spark, monkeypatch):
             expected[i] = sorted(score, key=lambda n: (-round(score[n], 9), n))[:3]
     found = {r.Id: r.suggested for r in models.tag_recommender(rows, known).collect()}
     assert found == expected
+
+
+def test_topics_read_each_text_once(spark):
+    """However often the training goes through the questions, their bodies are read a single time."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def body(i):
+        read.add(1)
+        return f"<p>{'red green blue' if i % 2 else 'one two three'}</p>"
+
+    posts = spark.range(40).selectExpr("id as Id", "1L as PostTypeId", "'about' as Title").withColumn("Body", body("Id"))
+    found = {r.Id: (r.topic, r.topic_terms) for r in models.question_topic_clusters(posts, k=2, top_terms=3).collect()}
+    assert len(found) == 40 and {found[i][0] for i in range(0, 40, 2)} != {found[i][0] for i in range(1, 40, 2)}
+    assert read.value == 40
