@@ -23,6 +23,9 @@ cast, so a bad value marks its record malformed instead of failing the read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,26 +85,42 @@ def read_row_lines(spark: SparkSession, path: str, mode: str = "FAILFAST",
     return scan_row_lines(read_lines(spark, path), mode, columns)
 
 
+def _follow_comments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to each piece of a part whether the last comment mark before it in the part opened a comment (NULL: there is
+    none), and whether the piece begins its file. A task reads the pieces of a part in their order."""
+    place, inside = None, None
+    for batch in batches:
+        insides, headers = [], []
+        for file, part, opens in zip(*(batch.column(name).to_pylist() for name in ("file", "part", "opens"))):
+            begins = place != (file, part)
+            if begins:
+                place, inside = (file, part), None
+            insides.append(inside)
+            headers.append(begins and part == 0)
+            inside = inside if opens is None else opens
+        yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("file", "part", "value")), pa.array(insides, pa.bool_()),
+                                          pa.array(headers, pa.bool_())], ["file", "part", "value", "inside", "header"])
+
+
 def row_elements(spark: SparkSession, path: str) -> DataFrame:
     """``(file, line_no, text)`` for every row element outside comments, wherever it stands; ``line_no`` is NULL.
 
     The files are split where row elements begin instead of at line ends, so one large file is read by many tasks.
     Whether a piece lies in a comment depends on the last comment mark before it, perhaps in an earlier part of the
-    file: a first pass finds the last mark of each part, a window over the pieces of a part does the rest.
+    file: a first pass finds the last mark of each part, and the tasks that read the parts again do the rest, without
+    a shuffle of the texts.
     """
     value = F.col("value")
     after_open, after_close = (F.length(F.substring_index(value, mark, -1)) for mark in ("<!--", "-->"))
     pieces = spark.read.text(path, lineSep="<row").select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
-        F.monotonically_increasing_id().alias("at"), "value",
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"), "value",
         F.when(value.contains("<!--") | value.contains("-->"), after_open < after_close).alias("opens"))
     earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = (pieces.groupBy("file", "part").agg(F.max_by("opens", F.when(F.col("opens").isNotNull(), F.col("at"))).alias("opens"))
+    before = (pieces.select("file", "part", "opens", F.monotonically_increasing_id().alias("at")).groupBy("file", "part")
+              .agg(F.max_by("opens", F.when(F.col("opens").isNotNull(), F.col("at"))).alias("opens"))
               .select("file", "part", F.last("opens", True).over(earlier).alias("begins_inside")))
-    in_part = Window.partitionBy("file", "part").orderBy("at")
-    placed = pieces.withColumns({
-        "inside": F.last("opens", True).over(in_part.rowsBetween(Window.unboundedPreceding, -1)),
-        "header": (F.col("part") == 0) & (F.row_number().over(in_part) == 1)}).join(before, ["file", "part"])
+    placed = pieces.mapInArrow(_follow_comments, "file string, part bigint, value string, inside boolean, header boolean").join(
+        F.broadcast(before), ["file", "part"])  # one row for each part
     # What follows the name "row" and is no longer name belongs to an element of another name.
     rows = placed.where(~F.coalesce("inside", "begins_inside", F.lit(False)) & ~F.col("header") & ~value.rlike(r"^[\w.:-]"))
     no_comments = F.when(value.contains("<!--"), F.regexp_replace(value, r"(?s)<!--.*?(-->|\z)", "")).otherwise(value)
@@ -169,8 +188,8 @@ def _required(kept: Column, skipped: Column, text: Column) -> Column:
     return F.when(kept, True).when(skipped, False).otherwise(problem.cast("boolean"))
 
 
-def write_row_lines(df: DataFrame, path: str, root_tag: str = "posts") -> None:
-    """Write ``df`` as one XML file per partition, one escaped ``<row .../>`` per line.
+def row_lines(df: DataFrame, root_tag: str = "posts") -> DataFrame:
+    """The lines of a dump of ``df``, one escaped ``<row .../>`` each, with a root element around those of each partition.
 
     Attributes appear in column order, NULL columns are left out, timestamps are
     written as ``yyyy-MM-ddTHH:mm:ss.SSS`` and text is escaped (``& < > "`` and
@@ -199,4 +218,9 @@ def write_row_lines(df: DataFrame, path: str, root_tag: str = "posts") -> None:
             yield batch
         yield pd.DataFrame({"value": footer})
 
-    rows.mapInPandas(wrap, "value string").write.mode("overwrite").text(path, lineSep="\n")
+    return rows.mapInPandas(wrap, "value string")
+
+
+def write_row_lines(df: DataFrame, path: str, root_tag: str = "posts") -> None:
+    """Write the :func:`row_lines` of ``df`` as one XML file per partition."""
+    row_lines(df, root_tag).write.mode("overwrite").text(path, lineSep="\n")

@@ -112,3 +112,17 @@ def test_rows_in_any_layout(spark, tmp_path):
                 read("FAILFAST")
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_the_parts_of_a_free_dump_are_read_where_they_stand(spark, tmp_path):
+    """Made-up rows, of which a comment over several parts of the file withdraws some."""
+    row = lambda i: f'<row Id="{i}" Count="3" />'
+    (tmp_path / "Tags.xml").write_text(f"<tags>{''.join(map(row, range(400)))}<!-- {''.join(map(row, range(400, 700)))} -->{''.join(map(row, range(700, 1000)))}</tags>")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+        rows = XF.read_row_elements(spark, str(tmp_path / "Tags.xml"), "DROPMALFORMED", [(f.name, f.dataType) for f in schemas.TAGS_SCHEMA.fields])
+        assert sorted(r.Id for r in rows.collect()) == [*range(400), *range(700, 1000)]
+        assert rows.rdd.getNumPartitions() > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # no shuffle gathers the texts
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
