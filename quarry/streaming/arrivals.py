@@ -29,6 +29,9 @@ from quarry.sources.tables import stored
 
 DEFAULT_BUCKETS = 64
 
+#: Partitions of a stream's state. In every batch each of them reports to the driver on all of them, rows or none.
+STATE_PARTITIONS = 24
+
 
 def arrival_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Stream of arrival lines from Parquet files landing under ``landing/<name>/``."""
@@ -204,14 +207,23 @@ def hourly_activity(parsed_rows: DataFrame, delay: str = "2 hours") -> DataFrame
 
 def start_hourly_activity(spark: SparkSession, landing: str, state: str, delay: str = "2 hours",
                           files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Append each closed hour's activity count to ``state/hourly`` (exactly once, via the file sink)."""
+    """Append each closed hour's activity count to ``state/hourly`` (exactly once, via the file sink).
+
+    The state, the lines and open hours within ``delay``, lies in at most ``STATE_PARTITIONS`` partitions.
+    """
     root = state.rstrip("/")
     parsed = X.parse_row_lines(arrival_stream(spark, landing, files_per_batch), dedupe=False)
     good = parsed.where(F.col(X.CORRUPT).isNull()).drop(X.CORRUPT)
     writer = (hourly_activity(good, delay).writeStream.outputMode("append").format("parquet")
               .option("path", f"{root}/hourly").option("checkpointLocation", f"{root}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    try:  # a stream takes the session's settings when it starts and keeps them
+        spark.conf.set(setting, str(min(int(before), STATE_PARTITIONS)))
+        return writer.start()
+    finally:
+        spark.conf.set(setting, before)
 
 
 def hourly_counts(spark: SparkSession, state: str) -> DataFrame:

@@ -59,6 +59,17 @@ def test_hourly_activity_closes_hours_after_the_watermark(spark, tmp_path):
     assert (10, 2) in got and (10, 3) not in got and (20, 1) in got
 
 
+def test_the_state_of_a_stream_lies_in_few_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "STATE_PARTITIONS", 2)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    landing, state = str(tmp_path / "landing"), tmp_path / "state"
+    line = '<row Id="1" LastActivityDate="2025-01-01T10:00:00.000" />'  # made up
+    spark.createDataFrame([("a", 1, line)], "file string, line_no bigint, text string").write.parquet(f"{landing}/a")
+    S.start_hourly_activity(spark, landing, str(state)).awaitTermination()
+    assert len([p for p in (state / "_checkpoint/state/0").iterdir() if p.name.isdigit()]) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions != "2"
+
+
 def test_a_bucket_stays_one_file_however_many_tasks_merge_it(spark, tmp_path):
     table = str(tmp_path / "table")
     for batch in range(2):
