@@ -28,7 +28,7 @@ QUARANTINE = schemas.struct([("day", T.DateType()), ("file", T.StringType()), ("
 class DailyLoad:
     """The warehouse tables ``posts``, ``posts_tags``, ``daily_loads`` and ``load_quarantine``, which change together once a day.
 
-    Posts and bridge lie in buckets by post, of which a day rewrites only those with changed posts. ``post_rows``, the
+    Posts and bridge lie in buckets by post. A day writes only its changed posts, beside the buckets. ``post_rows``, the
     posts a bucket should hold, matters only for the first load.
     """
 
@@ -41,11 +41,11 @@ class DailyLoad:
         if new:
             everything = list(range(buckets))
             sound = reduce_posts(posts.where(F.size(broken_rules(posts_check())) == 0)).where(F.col("Id").isNotNull())
-            stage(sound, warehouse.run_dir, "sound_posts")
-            first = read_staged(warehouse.spark, warehouse.run_dir, "sound_posts")
+            stored = self.posts.rewritten(sound, everything)
+            first = warehouse.read(stored)
             start = warehouse.spark.createDataFrame([(None, 0, 0, 0, 0, 0, first.count())], REPORT)
             warehouse.commit({
-                "posts": self.posts.rewritten(first, everything), "posts_tags": self.bridge.rewritten(tag_bridge(first, tags), everything),
+                "posts": stored, "posts_tags": self.bridge.rewritten(tag_bridge(first, tags), everything),
                 "daily_loads": warehouse.extended("daily_loads", start, REPORT),
                 "load_quarantine": warehouse.extended("load_quarantine", warehouse.spark.createDataFrame([], QUARANTINE), QUARANTINE)})
 
@@ -72,21 +72,20 @@ class DailyLoad:
         sound = newest_arrivals(rows.where(F.size("broken") == 0)).where(F.col("Id").isNotNull())
         stage(sound.join(known, "Id", "left").where(newer).withColumn("arrived", F.lit(day)).select(*POSTS.fieldNames(), "present"), root, "changed")
         changed = read_staged(warehouse.spark, root, "changed")
-        total, updated, buckets = changed.agg(F.count(F.lit(1)), F.count("present"), F.collect_set(self.posts.bucket())).first()
+        total, updated = changed.agg(F.count(F.lit(1)), F.count("present")).first()
         tables, added, removed = {}, 0, 0
         if total:
-            ids = changed.select("Id")
+            ids = changed.select(F.col("Id").alias("PostId"))
             stage(tag_bridge(changed, self.tags), root, "pairs")
-            pairs, old = read_staged(warehouse.spark, root, "pairs"), self.bridge.rows(buckets)
-            of_changed = old.join(ids.withColumnRenamed("Id", "PostId"), "PostId", "left_semi")
+            pairs = read_staged(warehouse.spark, root, "pairs")
+            of_changed = self.bridge.rows().join(ids, "PostId", "left_semi")
             key = ["PostId", "TagId"]
             both = pairs.select(*key, F.lit(1).alias("new")).join(of_changed.select(*key, F.lit(1).alias("old")), key, "full_outer")
             added, removed = both.agg(F.count_if(F.col("old").isNull()), F.count_if(F.col("new").isNull())).first()
-            tables["posts"] = self.posts.rewritten(
-                self.posts.rows(buckets).join(ids, "Id", "left_anti").unionByName(changed.drop("present")), buckets)
+            tables["posts"] = self.posts.merged(changed.drop("present"))
             if added or removed:
-                kept = old.join(ids.withColumnRenamed("Id", "PostId"), "PostId", "left_anti")
-                tables["posts_tags"] = self.bridge.rewritten(kept.unionByName(pairs), buckets)
+                # A post may have lost all its tags.
+                tables["posts_tags"] = self.bridge.merged(pairs.unionByName(ids.withColumn("removed", F.lit(True)), allowMissingColumns=True))
         posts_rows += total - updated
         report = warehouse.spark.createDataFrame([(day, total - updated, updated, unsound, added, removed, posts_rows)], REPORT)
         bad = rows.where(F.col(X.CORRUPT).isNotNull() | (F.size("broken") > 0))

@@ -111,7 +111,20 @@ class Warehouse:
     def read(self, contents: Contents) -> DataFrame:
         if not contents.folders:
             return self.spark.createDataFrame([], contents.schema)
-        return self.spark.read.schema(contents.schema).parquet(*contents.folders)
+        changes = BucketedTable.changes(contents)
+        if not changes:
+            return self.spark.read.schema(contents.schema).parquet(*contents.folders)
+        key = next(f.name for f in contents.schema if "buckets" in f.metadata)
+        rows = self._with_version(contents, contents.folders)
+        newest = self._with_version(contents, changes).groupBy(F.col(key).alias("_changed")).agg(F.max("_version").alias("_newest"))
+        current = rows.join(newest, F.col(key) == F.col("_changed"), "left").where("(_newest is null or _version = _newest) and removed is null")
+        return current.select(*contents.schema.fieldNames())
+
+    def _with_version(self, contents: Contents, folders: tuple[str, ...]) -> DataFrame:
+        """The rows of some folders of a table with changes, with the version that added them."""
+        schema = T.StructType([*contents.schema.fields, BucketedTable.REMOVED])
+        version = F.regexp_extract("_metadata.file_path", r".*/v=(\d+)/", 1).cast("bigint")
+        return self.spark.read.schema(schema).parquet(*folders).withColumn("_version", version)
 
     def commit(self, tables: dict[str, Contents], version: str | None = None) -> None:
         """Make all given contents visible at the same moment."""
@@ -187,10 +200,15 @@ class BucketedTable:
     """A warehouse table whose rows lie in a folder for each bucket of a key, so that a merge rewrites only some.
 
     ``buckets`` counts only when the table is first written and is kept in its schema from then on. A bucket should hold
-    about as much as one task writes.
+    about as much as one task writes. Where changes are few but lie in nearly all buckets, :meth:`merged` writes them beside
+    the buckets instead, and reading the table puts them in the place of the older rows.
     """
 
     BUCKET = "key_bucket"
+    #: Marks a row of the changes that only removes the older rows of its key.
+    REMOVED = T.StructField("removed", T.BooleanType())
+    #: The part of all stored rows that changes may make up before the buckets are written anew.
+    MOST_CHANGES = 0.4
 
     def __init__(self, warehouse: Warehouse, name: str, schema: T.StructType, key: str, buckets: int = 64):
         self.warehouse, self.name, self.key = warehouse, name, key
@@ -203,7 +221,18 @@ class BucketedTable:
         latest = self.warehouse._latest().get(self.name)
         return latest[1] if latest else schema and Contents(schema, ())
 
+    @classmethod
+    def changes(cls, contents: Contents) -> tuple[str, ...]:
+        """The folders of a table that hold changes and not a bucket; a table without buckets has none."""
+        if not any("buckets" in f.metadata for f in contents.schema):
+            return ()
+        return tuple(f for f in contents.folders if f"/{cls.BUCKET}=" not in f)
+
     def _in(self, contents: Contents, buckets: list[int]) -> tuple[str, ...]:
+        if len(set(buckets)) == self.buckets:
+            return contents.folders
+        if self.changes(contents):
+            raise ValueError(f"{self.name} holds changes of any bucket and is read and rewritten as a whole")
         return tuple(f for f in contents.folders if int(f.rpartition("=")[2]) in set(buckets))
 
     def bucket(self) -> F.Column:
@@ -227,3 +256,17 @@ class BucketedTable:
         filled = sorted({f.rpartition(f"/{self.BUCKET}=")[2].partition("/")[0] for f in files if f"/{self.BUCKET}=" in f})
         kept = set(contents.folders) - set(self._in(contents, buckets))
         return Contents(self.schema, (*sorted(kept), *(f"{folder}/{self.BUCKET}={n}" for n in filled)))
+
+    def merged(self, rows: DataFrame) -> Contents:
+        """The contents with ``rows`` in place of all older rows of their keys, for :meth:`Warehouse.commit`.
+
+        A row whose column ``removed`` is true stands for no row. The rows are written beside the buckets, which are written
+        anew only when changes make up much of the table: so merges write in proportion to what changes.
+        """
+        contents, spark = self._contents(self.schema), self.warehouse.spark
+        folder = self.warehouse.write(self.name, conform_by_name(rows, T.StructType([*self.schema.fields, self.REMOVED])))
+        after = Contents(self.schema, (*contents.folders, folder))
+        changed, stored = (spark.read.schema(self.schema).parquet(*folders).count() for folders in (self.changes(after), after.folders))
+        if changed <= self.MOST_CHANGES * stored:
+            return after
+        return self.rewritten(self.warehouse.read(after), list(range(self.buckets)))

@@ -13,7 +13,7 @@ from quarry.plans.arrivals import file_day, merge_rows
 from quarry.plans.daily_load import DailyLoad, daily_warehouse_load
 from quarry.plans.quality import posts_check
 from quarry.sources.tables import Tables
-from quarry.sources.warehouse import Warehouse
+from quarry.sources.warehouse import BucketedTable, Warehouse
 from quarry.sources.xml_lines import well_formed_rows
 
 
@@ -62,3 +62,23 @@ def test_untouched_buckets_keep_their_files(spark, odd, workspace):
     load.load(one)
     after = warehouse.contents("posts").folders
     assert len(set(before) - set(after)) <= 1 and len(before) == 8
+    assert set(before) < set(after)  # the changed post lies beside them
+
+
+def test_changes_lie_beside_the_buckets_until_they_are_many(spark, workspace):
+    warehouse = Warehouse(spark, workspace)
+    pairs = spark.range(40).selectExpr("id as a", "explode(array(1L, 2L)) as b")
+    table = BucketedTable(warehouse, "pairs", pairs.schema, "a", 4)
+    warehouse.commit({"pairs": table.rewritten(pairs, [0, 1, 2, 3])})
+    buckets = set(warehouse.contents("pairs").folders)
+    expected = {(r.a, r.b) for r in pairs.collect()}
+    for changes in ([(1, 7, None), (2, None, True), (99, 1, None)], [(1, 8, None), (1, 9, None), (1, None, True)]):
+        warehouse.commit({"pairs": table.merged(spark.createDataFrame(changes, "a bigint, b bigint, removed boolean"))})
+        expected = {x for x in expected if x[0] not in {c[0] for c in changes}} | {c[:2] for c in changes if not c[2]}
+        assert _rows(warehouse.table("pairs")) == sorted(f"Row(a={a}, b={b})" for a, b in expected)
+        assert buckets < set(warehouse.contents("pairs").folders)
+    with pytest.raises(ValueError, match="as a whole"):
+        table.rows([1])
+    warehouse.commit({"pairs": table.merged(spark.range(60).selectExpr("id as a", "0L as b"))})
+    assert _rows(warehouse.table("pairs")) == sorted([*(f"Row(a={a}, b=0)" for a in range(60)), "Row(a=99, b=1)"])
+    assert not BucketedTable.changes(warehouse.contents("pairs"))
